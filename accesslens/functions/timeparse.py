@@ -29,3 +29,17 @@ def event_time(text: str | Column) -> Column:
 def local_date(ts: str | Column, offset: str = "+09:00") -> Column:
     """Calendar date of an instant at a fixed UTC offset (the site's calendar)."""
     return F.to_date(F.from_utc_timestamp(col(ts), offset))
+
+
+# Reference SQL (DuckDB) for the same reading of time text: the Apache
+# form with its offset, or epoch seconds.
+EVENT_TIME_SQL = """
+CASE WHEN regexp_full_match({col}, '\\d{{2}}/[A-Z][a-z]{{2}}/\\d{{4}}:\\d{{2}}:\\d{{2}}:\\d{{2}} [+-]\\d{{4}}')
+     THEN try_strptime({col}, '%d/%b/%Y:%H:%M:%S %z')::TIMESTAMPTZ AT TIME ZONE 'UTC'
+     WHEN regexp_full_match({col}, '[0-9]{{1,12}}') THEN to_timestamp({col}::BIGINT) AT TIME ZONE 'UTC'
+END
+"""
+
+
+def event_time_sql(column: str) -> str:
+    return EVENT_TIME_SQL.format(col=column)

@@ -225,7 +225,7 @@ JOIN (SELECT DISTINCT uid, postnum, postname FROM board_posts) p
  AND list_contains(
        list_transform(
          list_filter(string_split(substr(c.request, position('?' IN c.request) + 1), '&'),
-                     x -> position('=' IN x) > 0 AND split_part(x, '=', 1) = 'uid'),
-         x -> substr(x, position('=' IN x) + 1)),
+                     lambda x: position('=' IN x) > 0 AND split_part(x, '=', 1) = 'uid'),
+         lambda x: substr(x, position('=' IN x) + 1)),
        p.uid)
 """

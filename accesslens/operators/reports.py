@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import request_path
-from accesslens.functions.timeparse import event_time, local_date
+from accesslens.functions.timeparse import event_time, event_time_sql, local_date
 from accesslens.operators.classify import (CLASSIFIED_SQL, HACK_TRAFFIC_SQL, located)
 from accesslens.operators.posts import MATCH_POSTS_SQL_TEMPLATE
 
@@ -246,20 +246,6 @@ SELECT traffic_class, os, count(*) AS hits,
 FROM ({CLASSIFIED_SQL}) c GROUP BY 1, 2
 """
 
-# The time text as an instant, for DuckDB: Apache form with its offset, or
-# epoch seconds.
-EVENT_TIME_SQL = """
-CASE WHEN regexp_full_match({col}, '\\d{{2}}/[A-Z][a-z]{{2}}/\\d{{4}}:\\d{{2}}:\\d{{2}}:\\d{{2}} [+-]\\d{{4}}')
-     THEN try_strptime({col}, '%d/%b/%Y:%H:%M:%S %z')::TIMESTAMPTZ AT TIME ZONE 'UTC'
-     WHEN regexp_full_match({col}, '[0-9]{{1,12}}') THEN to_timestamp({col}::BIGINT) AT TIME ZONE 'UTC'
-END
-"""
-
-
-def event_time_sql(column: str) -> str:
-    return EVENT_TIME_SQL.format(col=column)
-
-
 TRAFFIC_BY_HOUR_SQL = f"""
 SELECT date_trunc('hour', {event_time_sql('"timestamp"')}) AS hour, traffic_class, count(*) AS hits
 FROM ({CLASSIFIED_SQL}) c GROUP BY 1, 2

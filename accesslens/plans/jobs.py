@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import classify as C
+from accesslens.operators import clients as CL
+from accesslens.operators import enrich as E
+from accesslens.operators import geo as G
+from accesslens.operators import parse as PA
 from accesslens.operators import posts as P
 from accesslens.operators import reports as R
+from accesslens.operators import sketches as S
 from accesslens.plans import inputs as I
+from accesslens.plans.rundate import run_date
 from accesslens.sources import tables
 
 
@@ -166,3 +172,105 @@ def extract_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_link_uids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_links(tables.listing_pages(spark, tables_dir)).select(
         "page_id", "position", "href", "uid")
+
+
+# --------------------------------------------------------- documents, clients
+
+def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = tables.access_events(spark, tables_dir)
+    return E.with_event_time(events.select("doc_id", "timestamp")).select("doc_id", "event_time")
+
+
+def os_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.access_events(spark, tables_dir).select("doc_id", E.os_combine().alias("os_combine"))
+
+
+def os_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.access_events(spark, tables_dir).select("doc_id", E.os_family().alias("os_family"))
+
+
+def user_agent_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = tables.access_events(spark, tables_dir).select("doc_id", "user_agent")
+    return E.with_user_agent(events)
+
+
+def client_ip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_ip_profile(tables.access_events(spark, tables_dir))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.client_sessions(tables.access_events(spark, tables_dir))
+
+
+def not_found_scanners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.not_found_scanners(tables.access_events(spark, tables_dir))
+
+
+def unlocated_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.unlocated_clients(tables.access_events(spark, tables_dir))
+
+
+def referrer_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.referrer_hosts(tables.access_events(spark, tables_dir))
+
+
+def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.response_status_summary(tables.access_events(spark, tables_dir))
+
+
+def bytes_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.bytes_by_country(tables.access_events(spark, tables_dir))
+
+
+def approx_distinct_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_distinct_clients(tables.access_events(spark, tables_dir))
+
+
+def approx_bytes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_bytes_quantiles(tables.access_events(spark, tables_dir))
+
+
+def approx_distinct_agents_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_distinct_agents_by_day(tables.access_events(spark, tables_dir))
+
+
+def approx_heavy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.heavy_paths(tables.access_events(spark, tables_dir))
+
+
+def approx_post_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.approx_post_readers(I.post_hits(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ raw lines
+
+def select_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, tables_dir).select("line_id", "file_path", "line_no", "message")
+    return PA.select_log_files(lines)
+
+
+def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, tables_dir).select("line_id", "message")
+    return PA.parse_access_log(lines).drop("message")
+
+
+def geo_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.geo_lookup(tables.log_lines(spark, tables_dir), tables.geo_ranges(spark, tables_dir))
+
+
+def geo_range_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.geo_range_merge(tables.geo_ranges(spark, tables_dir))
+
+
+def parse_failures_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, tables_dir).select("file_path", "message")
+    return PA.parse_failures_by_file(PA.parse_access_log(lines))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PA.repeated_lines(tables.log_lines(spark, tables_dir))
+
+
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = tables.log_lines(spark, tables_dir).select("line_id", "file_path", "message")
+    return PA.late_lines(PA.parse_access_log(lines), run_date(spark, tables_dir))
