@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from accesslens.functions.text import request_path
 from accesslens.functions.timeparse import event_time, event_time_sql, local_date
 from accesslens.operators.classify import (CLASSIFIED_SQL, HACK_TRAFFIC_SQL, located)
-from accesslens.operators.posts import MATCH_POSTS_SQL_TEMPLATE
+from accesslens.operators.posts import MATCH_POSTS_EXACT_SQL_TEMPLATE, MATCH_POSTS_SQL_TEMPLATE
 
 
 def _code():
@@ -187,6 +187,8 @@ LIMIT 10
 
 MATCH_POSTS_SQL = MATCH_POSTS_SQL_TEMPLATE.format(classified=CLASSIFIED_SQL)
 
+MATCH_POSTS_EXACT_SQL = MATCH_POSTS_EXACT_SQL_TEMPLATE.format(classified=CLASSIFIED_SQL)
+
 POST_HITS_SQL = f"""
 SELECT m.*, CASE WHEN m.geoip.country_code2 = 'KR' THEN 'KOREA' ELSE 'OTHER' END AS area
 FROM ({MATCH_POSTS_SQL}) m WHERE m.geoip.country_code2 IS NOT NULL

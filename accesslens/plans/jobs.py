@@ -22,7 +22,11 @@ from accesslens.operators import posts as P
 from accesslens.operators import reports as R
 from accesslens.operators import sketches as S
 from accesslens.plans import inputs as I
+from accesslens.plans import weekly as W
 from accesslens.plans.rundate import run_date
+from accesslens.session import new_run_dir
+from accesslens.sources import logs as LG
+from accesslens.sources import reports as RS
 from accesslens.sources import tables
 
 
@@ -274,3 +278,95 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.log_lines(spark, tables_dir).select("line_id", "file_path", "message")
     return PA.late_lines(PA.parse_access_log(lines), run_date(spark, tables_dir))
+
+
+# ------------------------------------------------- stored and published outputs
+
+def _events_and_rules(spark: SparkSession, tables_dir: str):
+    return (tables.access_events(spark, tables_dir), tables.board_posts(spark, tables_dir),
+            I.rules(spark, tables_dir))
+
+
+def weekly_analysis_v3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the later weekly analysis, file its four reports, return them in long form."""
+    folder = new_run_dir(spark, "weekly-v3")
+    events, posts, rules = _events_and_rules(spark, tables_dir)
+    reports = W.analysis_v3(events, posts, rules, f"{folder}/stages")
+    snapshot = W.publish(reports, f"{folder}/reports", run_date(spark, tables_dir))
+    return snapshot.drop("run_date")
+
+
+def weekly_analysis_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the earlier weekly analysis: five reports plus the post-hit export."""
+    folder = new_run_dir(spark, "weekly-v2")
+    date = run_date(spark, tables_dir)
+    events, posts, rules = _events_and_rules(spark, tables_dir)
+    reports, hits = W.analysis_v2(events, posts, rules, f"{folder}/stages")
+    W.export_post_hits(hits, f"{folder}/post_hits", date)
+    return W.publish(reports, f"{folder}/reports", date).drop("run_date")
+
+
+def publish_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File the later analysis's reports as the run date's snapshot (twice: a rerun replaces)."""
+    folder = new_run_dir(spark, "publish")
+    date = run_date(spark, tables_dir)
+    events, posts, rules = _events_and_rules(spark, tables_dir)
+    reports = W.analysis_v3(events, posts, rules, f"{folder}/stages")
+    W.publish(reports, f"{folder}/reports", date)
+    return W.publish(reports, f"{folder}/reports", date)
+
+
+def load_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the run's snapshot, then load the dashboard's four reports from it."""
+    folder = new_run_dir(spark, "dashboard")
+    date = run_date(spark, tables_dir)
+    events, posts, rules = _events_and_rules(spark, tables_dir)
+    W.publish(W.analysis_v3(events, posts, rules, f"{folder}/stages"), f"{folder}/reports", date)
+    return RS.load_dashboard(spark, f"{folder}/reports", date)
+
+
+def post_hits_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "post-hits-export")
+    return W.export_post_hits(I.post_hits(spark, tables_dir), f"{folder}/post_hits",
+                              run_date(spark, tables_dir))
+
+
+def weekly_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "ingest")
+    stored = W.weekly_log_ingest(tables.log_lines(spark, tables_dir), tables.geo_ranges(spark, tables_dir),
+                                 f"{folder}/events", run_date(spark, tables_dir))
+    return stored.select(*W.INGEST_COLUMNS, "run_date")
+
+
+def archive_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "archive")
+    return LG.archive_lines(tables.log_lines(spark, tables_dir), f"{folder}/archive")
+
+
+def board_catalogue_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = new_run_dir(spark, "catalogue")
+    return W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/urldata")
+
+
+def replayed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collapse replayed documents, store the collapsed event store, list the groups."""
+    folder = new_run_dir(spark, "collapsed-events")
+    collapsed = CL.collapse_replays(tables.access_events(spark, tables_dir))
+    collapsed.write.mode("overwrite").parquet(f"{folder}/events")
+    return CL.replayed_documents(spark.read.parquet(f"{folder}/events"))
+
+
+def weekly_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines and listing pages to a published snapshot, every stage chained.
+
+    Ingest stores events under the run date, the catalogue is rebuilt from
+    the pages, the later analysis runs on the stored events and catalogue,
+    and its reports are published; the snapshot is returned.
+    """
+    folder = new_run_dir(spark, "end-to-end")
+    date = run_date(spark, tables_dir)
+    stored = W.weekly_log_ingest(tables.log_lines(spark, tables_dir), tables.geo_ranges(spark, tables_dir),
+                                 f"{folder}/events", date)
+    posts = W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/urldata")
+    reports = W.analysis_v3(stored, posts, I.rules(spark, tables_dir), f"{folder}/stages")
+    return W.publish(reports, f"{folder}/reports", date)
