@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from accesslens.functions.text import request_path
 from accesslens.functions.timeparse import event_time, event_time_sql, local_date
 from accesslens.operators.classify import (CLASSIFIED_SQL, HACK_TRAFFIC_SQL, located)
+from accesslens.operators.graph import ATTACKER_CLUSTERS_SQL_TEMPLATE
 from accesslens.operators.posts import MATCH_POSTS_EXACT_SQL_TEMPLATE, MATCH_POSTS_SQL_TEMPLATE
 
 
@@ -281,3 +282,6 @@ SELECT split_part(request, '?', 1) AS path, count(*) AS hits
 FROM ({HACK_TRAFFIC_SQL}) h WHERE request IS NOT NULL
 GROUP BY 1 ORDER BY hits DESC, path ASC LIMIT 20
 """
+
+
+ATTACKER_CLUSTERS_SQL = ATTACKER_CLUSTERS_SQL_TEMPLATE.format(hack=HACK_TRAFFIC_SQL)

@@ -17,6 +17,8 @@ from accesslens.operators import classify as C
 from accesslens.operators import clients as CL
 from accesslens.operators import enrich as E
 from accesslens.operators import geo as G
+from accesslens.operators import graph as GR
+from accesslens.operators import models as M
 from accesslens.operators import parse as PA
 from accesslens.operators import posts as P
 from accesslens.operators import reports as R
@@ -370,3 +372,17 @@ def weekly_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/urldata")
     reports = W.analysis_v3(stored, posts, I.rules(spark, tables_dir), f"{folder}/stages")
     return W.publish(reports, f"{folder}/reports", date)
+
+
+# ----------------------------------------------------------- graph and models
+
+def attacker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return GR.attacker_clusters(I.hack(spark, tables_dir))
+
+
+def bot_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.bot_scores(I.requests(spark, tables_dir), I.rules(spark, tables_dir))
+
+
+def client_behavior_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.client_behavior_clusters(CL.parsed_documents(tables.access_events(spark, tables_dir)))
