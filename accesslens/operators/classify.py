@@ -109,14 +109,19 @@ def classify(requests: DataFrame, rules: list[Rule], exclusive: bool = False) ->
     three classes).  ``exclusive=True``: one label per request, Hack first,
     then Search, then User.
     """
-    s, h = _is_search(rules), _is_hack(rules)
+    cols = requests.columns
+    # The two class tests are computed once per request; the User test
+    # reuses them instead of evaluating every signature again.
+    flagged = requests.withColumn("_s", _is_search(rules)).withColumn("_h", _is_hack(rules))
+    s, h = F.col("_s"), F.col("_h")
     if exclusive:
         label = (F.when(h, F.lit("Hack")).when(s, F.lit("Search"))
                  .when(~(s | h), F.lit("User")))
-        return requests.withColumn("traffic_class", label).filter(F.col("traffic_class").isNotNull())
+        return (flagged.select(*cols, label.alias("traffic_class"))
+                .filter(F.col("traffic_class").isNotNull()))
     labels = F.array_compact(F.array(
         F.when(s, F.lit("Search")), F.when(h, F.lit("Hack")), F.when(~(s | h), F.lit("User"))))
-    return requests.withColumn("traffic_class", F.explode(labels))
+    return flagged.select(*cols, F.explode(labels).alias("traffic_class"))
 
 
 def label_overlap(requests: DataFrame, rules: list[Rule]) -> DataFrame:
