@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.agent import os_fields
 from accesslens.functions.timeparse import event_time
 from accesslens.operators import classify as C
 from accesslens.operators import parse as PA
 from accesslens.operators import posts as P
 from accesslens.operators import reports as R
+from accesslens.operators.enrich import with_os
 from accesslens.operators.geo import with_geo
 from accesslens.schemas import POSTS, REPORT_ROWS
 from accesslens.sources import reports as RS
@@ -41,14 +41,13 @@ def ingest_events(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     selected = PA.select_log_files(lines)
     parsed = PA.parse_access_log(selected)
-    located = with_geo(parsed, ranges, ip="clientip", target="geoip")
-    osf = os_fields("user_agent")
+    located = with_os(with_geo(parsed, ranges, ip="clientip", target="geoip"))
     return located.select(
         "line_id", "file_path", "parse_ok", "clientip", "ident", "auth",
         F.col("raw_time").alias("timestamp"), event_time("raw_time").alias("event_time"),
         "verb", "request", "httpversion", "rawrequest", "response", "bytes", "referrer", "user_agent",
         "geoip", F.col("geoip.country_code2").alias("country_code"),
-        osf["os"].alias("os"), osf["os_major"].alias("os_major"), osf["os_minor"].alias("os_minor"))
+        "os", "os_major", "os_minor")
 
 
 def weekly_log_ingest(lines: DataFrame, ranges: DataFrame, target: str, run_date: dt.date) -> DataFrame:
