@@ -7,9 +7,10 @@ with itself; each round, an agent takes the least label among its
 addresses, then an address takes the least label among its agents.  After
 as many rounds as the longest shortest path, every address carries the
 least address of its component.  Each round is two joins and two
-aggregations; the labels are checkpointed every round so the plan stays
-short however many rounds run, and a lost executor re-reads the last
-checkpoint instead of replaying all rounds.
+aggregations; each round's labels are written to the shared folder
+(``spark.checkpoint.dir``) and read back, so the plan stays short however
+many rounds run and a lost executor re-reads the last round instead of
+replaying all of them.
 """
 
 from __future__ import annotations
@@ -17,25 +18,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.session import ensure_checkpoint_dir
+from accesslens.session import new_run_dir
 
 MAX_ROUNDS = 10_000
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``edges(ip, agent)``, ``nodes(ip)`` -> ``(ip, component)``, component = least ip."""
+    """``edges(ip, agent)``, ``nodes(ip)`` -> ``(ip, component)``, component = least ip.
+
+    Edges and each round's labels are written as Parquet tables under a new
+    folder of the shared folder and read back, so each round is computed
+    once and starts from stored files.
+    """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("ip", F.col("ip").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
+    folder = new_run_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = stored(edges, "edges")
+    labels = stored(nodes.select("ip", F.col("ip").alias("label")).distinct(), "labels-0")
+    for step in range(1, MAX_ROUNDS + 1):
         agent_labels = (edges.join(labels, "ip").groupBy("agent")
                         .agg(F.min("label").alias("agent_label")))
         offered = (edges.join(agent_labels, "agent").groupBy("ip")
                    .agg(F.min("agent_label").alias("offered")))
-        updated = (labels.join(offered, "ip", "left")
-                   .select("ip", F.least("label", F.coalesce("offered", "label")).alias("new_label"),
-                           "label")).checkpoint()
+        updated = stored(labels.join(offered, "ip", "left").select(
+            "ip", F.least("label", F.coalesce("offered", "label")).alias("new_label"), "label"),
+            f"labels-{step}")
         changed = updated.filter(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("ip", F.col("new_label").alias("label"))
         if changed == 0:

@@ -65,12 +65,12 @@ def bot_labels(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     return requests.withColumn("label", label)
 
 
-def bot_pipeline(features: int = 1 << 12) -> Pipeline:
+def bot_pipeline(features: int = 1 << 10) -> Pipeline:
     tokens = RegexTokenizer(inputCol="ua_text", outputCol="ua_tokens", pattern=r"[^a-z]+", minTokenLength=2)
     hashed = HashingTF(inputCol="ua_tokens", outputCol="ua_hash", numFeatures=features)
     assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["ua_hash"], outputCol="features",
                                handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01)
     return Pipeline(stages=[tokens, hashed, assemble, lr])
 
 
