@@ -1,11 +1,17 @@
 """Plan shape: built-in expressions only, equi-joins where the naive form nests loops."""
 
+import contextlib
+import io
+
 from accesslens.plans import jobs as J
 from tests.conftest import scale_dir
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_post_join_is_an_equi_join(spark):
