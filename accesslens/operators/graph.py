@@ -1,16 +1,12 @@
-"""Clusters of hostile clients that share agent strings.
-
-The graph is bipartite: addresses on one side, agent strings on the other,
-one edge per (address, agent) seen together in hostile traffic.  Connected
-components come from min-label propagation: every address starts labelled
-with itself; each round, an agent takes the least label among its
-addresses, then an address takes the least label among its agents.  After
-as many rounds as the longest shortest path, every address carries the
-least address of its component.  Each round is two joins and two
-aggregations; each round's labels are written to the shared folder
-(``spark.checkpoint.dir``) and read back, so the plan stays short however
-many rounds run and a lost executor re-reads the last round instead of
-replaying all of them.
+"""Connected components, and clusters of hostile clients that share agent strings.
+
+Components are found by alternating large-star and small-star steps: every
+node hands its least neighbour to its other neighbours, first to the greater
+ones, then to the lesser ones.  Edges turn into stars around the least node of
+each component in a number of rounds that grows with the logarithm of the
+longest path.  Each round's edges are written to the shared folder and read
+back, so the plan stays short however many rounds run and a lost executor
+re-reads the last round instead of replaying all of them.
 """
 
 from __future__ import annotations
@@ -18,51 +14,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.session import new_run_dir
+from accesslens.session import new_run_dir, store
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
 
-MAX_ROUNDS = 10_000
+def _large_star(edges: DataFrame) -> DataFrame:
+    around = _both_ways(edges)
+    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return (around.filter("b > a").join(least, "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b").distinct())
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``edges(ip, agent)``, ``nodes(ip)`` -> ``(ip, component)``, component = least ip.
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
-    Edges and each round's labels are written as Parquet tables under a new
-    folder of the shared folder and read back, so each round is computed
-    once and starts from stored files.
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges(a, b)`` -> ``(node, component)``, component = least node reachable.
+
+    Only nodes with an edge to another node are returned.  Loops, repeated
+    edges and edges with a NULL end add nothing.
     """
-    spark = edges.sparkSession
-    folder = new_run_dir(spark, "components")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    edges = stored(edges, "edges")
-    labels = stored(nodes.select("ip", F.col("ip").alias("label")).distinct(), "labels-0")
-    for step in range(1, MAX_ROUNDS + 1):
-        agent_labels = (edges.join(labels, "ip").groupBy("agent")
-                        .agg(F.min("label").alias("agent_label")))
-        offered = (edges.join(agent_labels, "agent").groupBy("ip")
-                   .agg(F.min("agent_label").alias("offered")))
-        updated = stored(labels.join(offered, "ip", "left").select(
-            "ip", F.least("label", F.coalesce("offered", "label")).alias("new_label"), "label"),
-            f"labels-{step}")
-        changed = updated.filter(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("ip", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+    folder = new_run_dir(edges.sparkSession, "components")
+    edges = store(edges.select("a", "b").filter("a <> b").distinct(), folder, "edges-0")
+    state, step = None, 0
+    while True:
+        step += 1
+        edges = store(_small_star(_large_star(edges)), folder, f"edges-{step}")
+        # The edges are stars when a round leaves them as they were.
+        row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if tuple(row) == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        state = tuple(row)
 
 
 def attacker_clusters(hack: DataFrame) -> DataFrame:
-    """One row per hostile address: its cluster (least address) and the cluster's size."""
-    pairs = hack.select(F.col("geoip.ip").alias("ip"), F.col("user_agent").alias("agent"))
-    nodes = pairs.select("ip").filter(F.col("ip").isNotNull()).distinct()
-    edges = pairs.filter(F.col("ip").isNotNull() & F.col("agent").isNotNull()).distinct()
-    components = connected_components(edges, nodes)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_ips"))
-    return (components.join(sizes, "component")
-            .select("ip", F.col("component").alias("cluster_id"), "cluster_ips"))
+    """One row per hostile address: its cluster (least address) and the cluster's size.
+
+    Addresses are linked through the first address that sent the same agent string.
+    """
+    pairs = (hack.select(F.col("geoip.ip").alias("ip"), F.col("user_agent").alias("agent"))
+             .filter(F.col("ip").isNotNull()).distinct())
+    shared = pairs.filter(F.col("agent").isNotNull())
+    first = shared.groupBy("agent").agg(F.min("ip").alias("a"))
+    links = shared.join(first, "agent").select("a", F.col("ip").alias("b"))
+    components = connected_components(links)
+    labels = (pairs.select("ip").distinct()
+              .join(components.withColumnRenamed("node", "ip"), "ip", "left")
+              .select("ip", F.coalesce("component", "ip").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_ips"))
+    return labels.join(sizes, "cluster_id").select("ip", "cluster_id", "cluster_ips")
 
 
 # Reference SQL (DuckDB): reachability by a recursive query, then the least

@@ -13,9 +13,12 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Where a local session without that setting keeps its stored tables; Spark
+#: does not let a running session change ``spark.checkpoint.dir`` itself.
+LOCAL_DIR_CONF = "accesslens.local_dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "accesslens",
@@ -47,10 +50,10 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for job outputs, from ``spark.checkpoint.dir``.
 
     When the setting is missing and Spark runs in local mode, a new scratch
-    folder is made and registered as the checkpoint folder, so that later
-    calls in the same session agree.  On a cluster the setting is required.
+    folder is made and remembered in the session, so that later calls agree.
+    On a cluster the setting is required.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if value:
@@ -61,8 +64,7 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder on shared storage; jobs keep "
             "their intermediate and published tables there")
     value = tempfile.mkdtemp(prefix="accesslens-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
+    spark.conf.set(LOCAL_DIR_CONF, value)
     return value
 
 
@@ -70,3 +72,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the shared folder that no earlier run has used."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
+
+def store(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table ``name`` in ``folder`` and read it back.
+
+    The result is computed once and no longer depends on earlier stages, so a
+    lost executor costs a re-read, not a recomputation.
+    """
+    path = os.path.join(folder, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
