@@ -9,8 +9,6 @@ weights over the sum of the greater ones.  All of it is column arithmetic.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,46 +16,31 @@ from accesslens.llm.tables import KEY, texts
 from accesslens.session import new_run_dir, store
 
 SAMPLES = 16
-#: Hex digits of the fingerprint for one draw.
-DIGITS = 8
-#: Bits of a hash that pick a gamma quantile.
-GAMMA_BITS = 14
 _BREAK = r"[ \t\n\x0B\f\r]+"
 
 
-def weighted_words(text: Column) -> Column:
-    """Hash and count of each distinct word, as an array of structs."""
+def words_of(text: Column) -> Column:
+    """The words of a text, in order; NULL if it has none."""
     inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     return F.when(inner != "", F.split(inner, _BREAK))
 
 
-def gamma_quantiles(bits: int = GAMMA_BITS) -> list[float]:
-    """Quantiles of the gamma distribution of shape 2, at the middles of ``2 ** bits`` equal steps."""
-    found, x = [], 0.0
-    for i in range(1 << bits):
-        share = (i + 0.5) / (1 << bits)
-        x = max(x, math.sqrt(2 * share) if share < 0.01 else x)
-        for _ in range(60):  # Newton's method from the quantile before
-            step = (1 - (1 + x) * math.exp(-x) - share) / (x * math.exp(-x))
-            x -= step
-            if abs(step) < 1e-12 * x:
-                break
-        found.append(x)
-    return found
-
-
-def draw(word: Column, log_count: Column, k: int, rates: Column, heights: Column) -> Column:
+def draw(word: Column, log_count: Column, k: int) -> Column:
     """The value by which draw ``k`` ranks a word; the least one is picked.
 
-    The value also identifies the word and the level of its weight.  ``rates`` are
-    gamma quantiles and ``heights`` their logarithms: bits of one hash pick one of
-    each and a uniform offset.
+    The value also identifies the word and the level of its weight.  It is built
+    from two gamma variables of shape 2 and a uniform one, all read off hashes of
+    the word and ``k``.
     """
-    bits = F.xxhash64(word, F.lit(k))
-    last = F.lit((1 << GAMMA_BITS) - 1)
-    rate = F.get(rates, bits.bitwiseAND(last).cast("int"))
-    height = F.get(heights, F.shiftrightunsigned(bits, GAMMA_BITS).bitwiseAND(last).cast("int"))
-    offset = F.shiftrightunsigned(bits, 2 * GAMMA_BITS) * F.lit(2.0 ** (2 * GAMMA_BITS - 64))
+    first, second = F.xxhash64(word, F.lit(2 * k)), F.xxhash64(word, F.lit(2 * k + 1))
+
+    def uniform(bits: Column, shift: int, width: int) -> Column:
+        part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
+        return (part + F.lit(0.5)) * F.lit(2.0 ** -width)
+
+    rate = -F.ln(uniform(first, 0, 21) * uniform(first, 21, 21))
+    height = F.ln(-F.ln(uniform(second, 0, 32) * uniform(second, 32, 32)))
+    offset = uniform(first, 42, 22)
     return height - rate * (F.floor(log_count / rate + offset) - offset + 1)
 
 
@@ -68,7 +51,7 @@ def fingerprints(rows: DataFrame, samples: int = SAMPLES) -> DataFrame:
     all have the same draws, which no other text has.
     """
     keys = [c for c in rows.columns if c != "text"]
-    words = rows.select(*keys, F.transform(weighted_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    words = rows.select(*keys, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
     ordered = words.select(*keys, F.sort_array("words").alias("words"))
     starts = ordered.select(*keys, "words", F.filter(
         F.sequence(F.lit(0), F.size("words") - 1),
@@ -77,8 +60,64 @@ def fingerprints(rows: DataFrame, samples: int = SAMPLES) -> DataFrame:
         F.get("words", s).alias("word"),
         (F.coalesce(F.get("starts", i + 1), F.size("words")) - s).alias("count")))).alias("w"))
     drawn = counted.select(*keys, F.col("w.word").alias("word"), F.ln("w.count").alias("log_count"))
-    table = gamma_quantiles()
-    rates, heights = F.lit(table), F.lit([math.log(x) for x in table])
-    least = drawn.groupBy(*keys).agg(*[F.min(draw(F.col("word"), F.col("log_count"), k, rates, heights)).alias(f"d{k}")
-                                       for k in range(samples)])
+    least = drawn.groupBy(*keys).agg(*[F.min(draw(F.col("word"), F.col("log_count"), k)).alias(f"d{k}") for k in range(samples)])
     return least.select(*keys, F.array(*[F.xxhash64(f"d{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(samples)]).alias("draws"))
+
+
+def text_form(draws: Column) -> Column:
+    """A fingerprint as a string: eight hex digits for each draw."""
+    return F.array_join(F.transform(draws, lambda d: F.lpad(F.lower(F.hex(d)), 8, "0")), "")
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """The share of draws in which two fingerprints agree: an estimate of the generalised Jaccard similarity."""
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
+
+
+def with_next(rows: DataFrame, per_range: int = 2000, most_ranges: int = 4096) -> DataFrame:
+    """Each row with the ``doc_id``, ``digest`` and ``text`` of the next one in that order; the last is followed by the first.
+
+    Documents are cut into ranges of ``doc_id`` by approximate quantiles.  Each
+    range ends with a guest: the first document of the next range.
+    """
+    n = rows.count()
+    if not n:
+        return rows.select("*", *[F.col(c).alias(f"next_{c}") for c in (*KEY, "text")])
+    ranges = max(1, min(most_ranges, n // per_range))
+    shares = [i / ranges for i in range(1, ranges)]
+    found = rows.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares or [0.5], 10 * most_ranges)).first()
+    bounds = sorted({found[0], *(found[1] if shares else [])})
+    place = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("doc_id"))) - 1
+    guest = F.when(F.col("doc_id").isin(bounds), F.array(F.struct(
+        F.pmod(F.col("place") - 1, F.lit(len(bounds))).alias("range"), F.lit(1).alias("guest"))))
+    placed = rows.withColumn("place", place).select(*rows.columns, F.inline(F.concat(
+        F.array(F.struct(F.col("place").alias("range"), F.lit(0).alias("guest"))),
+        F.coalesce(guest, F.array().cast("array<struct<range: int, guest: int>>")))))
+    order = Window.partitionBy("range").orderBy("guest", *KEY)
+    return (placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in (*KEY, "text")])
+            .filter("guest = 0").drop("range", "guest"))
+
+
+def edited_likeness(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness.
+
+    In the copy, the second half of the text is replaced by as many characters
+    from the start of the next document.  Per document: ``n_chars``,
+    ``edited_sha256``, ``draws``, ``edited_draws``, ``near_edited`` and ``near_next``,
+    the likeness to the next document.
+    """
+    folder = new_run_dir(docs.sparkSession, "fingerprints")
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
+    both = (with_next(texts(docs)).withColumn("n_chars", F.length("text")).withColumn("edited", edited)
+            .select(*KEY, "next_doc_id", "next_digest", F.col("n_chars").cast("long").alias("n_chars"), F.inline(F.array(
+                F.struct(F.lit(None).cast("string").alias("sha256"), F.col("text").alias("text")),
+                F.struct(F.sha2(F.col("edited").cast("binary"), 256).alias("sha256"), F.col("edited").alias("text"))))))
+    found = store(fingerprints(both, samples), folder, "draws")
+    own = found.filter("sha256 IS NULL").select(*KEY, "draws").dropDuplicates(KEY)
+    after = own.select(F.col("doc_id").alias("next_doc_id"), F.col("digest").alias("next_digest"), F.col("draws").alias("next_draws"))
+    return (found.filter("sha256 IS NOT NULL").withColumnsRenamed({"draws": "edited_draws", "sha256": "edited_sha256"})
+            .join(own, KEY).join(after, ["next_doc_id", "next_digest"])
+            .withColumn("near_edited", likeness(F.col("draws"), F.col("edited_draws")))
+            .withColumn("near_next", likeness(F.col("draws"), F.col("next_draws")))
+            .drop("next_doc_id", "next_digest", "next_draws"))

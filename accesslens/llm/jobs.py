@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import chat, mixing, packing, passages, quality, simhash, toxicity
-from accesslens.llm.tables import KEY, id_or_null, read
+from accesslens.llm import (
+    chat, fingerprints, licenses, mixing, packing, passages, quality, rules, simhash, toxicity)
+from accesslens.llm.tables import KEY, NO_ID, id_or_null, read
 from accesslens.llm.tokens import vocabulary
 from accesslens.session import new_run_dir, store
 
@@ -70,3 +71,30 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return plain.join(cut, KEY, "left").select(
         id_or_null(), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document, and how near they are to an edited copy's and to the next document's."""
+    found = fingerprints.edited_likeness(read(spark, tables_dir, "documents"))
+    return found.select(id_or_null(), "n_chars", "edited_sha256", fingerprints.text_form(F.col("draws")).alias("fingerprint"),
+                        fingerprints.text_form(F.col("edited_draws")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether it is kept."""
+    judged = rules.quality(read(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed).select(
+        id_or_null(), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.col("good") >= 0.5)).alias("kept"), "good", *rules.RULES)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document; an empty list where there is none."""
+    docs = read(spark, tables_dir, "documents")
+    notices = licenses.scan(docs, licenses.train(docs))
+    found = notices.groupBy("doc_id").agg(F.sort_array(F.collect_list(
+        F.struct("paragraph", "family", "probability", "likeness", "confirmed"))).alias("notices"))
+    ids = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"))
+    none = F.array().cast(found.schema["notices"].dataType)
+    return ids.join(found, "doc_id", "left").select(id_or_null(), F.coalesce("notices", none).alias("notices"))
