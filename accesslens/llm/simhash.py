@@ -145,11 +145,12 @@ def _links_of(prints: np.ndarray, cuts: np.ndarray, distance: int) -> pd.DataFra
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id``, ``digest``, ``fingerprint`` and ``component_id`` of every document.
+    """``doc_id``, ``digest``, ``fingerprint``, ``component`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links between
     fingerprints that differ in at most ``distance`` bits, the document's own
-    included.
+    included.  ``component`` is one of the component's fingerprints and names it even
+    if rows in several components share a ``doc_id``.
     """
     folder = new_run_dir(docs.sparkSession, "simhash")
     prints = store(with_fingerprints(docs, shingle_words), folder, "fingerprints")
@@ -167,8 +168,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
     named = (classes.join(linked, classes.fingerprint == linked.node, "left")
              .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (prints.join(named.join(least, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "digest", "fingerprint", "component_id"))
+    return (prints.join(named.join(least, "component").select("fingerprint", "component", "component_id"),
+                        "fingerprint").select("doc_id", "digest", "fingerprint", "component", "component_id"))
 
 
 def hex_fingerprint() -> Column:
@@ -182,5 +183,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int
     If several rows have that ``doc_id``, exactly one of them stays.
     """
     kept = (near_duplicates(docs, shingle_words, distance).filter("doc_id = component_id")
-            .groupBy("doc_id", "component_id").agg(F.min("digest").alias("digest")).select(*KEY))
+            .groupBy("doc_id", "component").agg(F.min("digest").alias("digest")).select(*KEY))
     return (whole_rows(docs).join(kept, KEY, "left_semi").dropDuplicates(KEY).select("row.*"))
