@@ -33,6 +33,8 @@ WINDOW = 4096
 END_ID = 2
 #: A shard is packed by one task; it holds about this many tokens.
 SHARD_TOKENS = 1 << 19
+#: Rows of queue positions, under 100 bytes each, up to which they go to every task.
+BROADCAST_ROWS = 200_000
 #: A queue that has earned fewer tokens than this waits for the next window.
 LEAST_PIECE = 64
 
@@ -200,8 +202,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, weights: dict[str | None, f
     if weights is not None:  # as many entries as the caller gave
         named = queues.filter(F.col("of").isNull() | F.col("of").isin([s for s in weights if s is not None]))
         by_place = {r.before: float(weights.get(r.of, 0.0)) for r in named.collect()}
-    starts = (first.join(queues, F.col("source").eqNullSafe(F.col("of")))
-              .select("of", F.col("batch").alias("of_batch"), "first", "queue", "before"))
+    starts = store(first.join(queues, F.col("source").eqNullSafe(F.col("of")))
+                   .select("of", F.col("batch").alias("of_batch"), "first", "queue", "before"), folder, "starts")
+    if starts.count() <= BROADCAST_ROWS:  # else Spark would move all ids before it sees how small the other side is
+        starts = F.broadcast(starts)
     queued = (rows.join(starts, (F.col("batch") == F.col("of_batch")) & F.col("source").eqNullSafe(F.col("of")))
               .select("doc_id", "start", "tokens", "width", "ids", "first", "queue", "before"))
     dealt = queued.mapInPandas(_dealt(total, shards), "shard long, queue long, position long, doc_id long, start long, "
