@@ -66,7 +66,7 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _located(size: int, phrase: int):
-    """Passages around each occurrence of the shard's recurring phrases, as two hashes and their first word."""
+    """Passages around each occurrence of the shard's recurring phrases, as 96 bits of hash and their first word."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _shards(batches):
             automaton = ahocorasick.Automaton()
@@ -90,7 +90,8 @@ def _located(size: int, phrase: int):
                 count = max(len(words) - size + 1, 0)
                 firsts = np.flatnonzero(np.cumsum(near)[:count] > 0)
                 hashes = word_hashes(data, *word_bounds(data))
-                rows.append([firsts.astype(np.int32)] + [run_hashes(hashes, size, k)[firsts].view(np.int64) for k in (0, 1)])
+                rows.append((firsts.astype(np.int32), run_hashes(hashes, size)[firsts].view(np.int64),
+                             (run_hashes(hashes, size, 1)[firsts] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pd.concat([pdf[[*KEY, "text"]].reset_index(drop=True),
                              pd.DataFrame(rows, columns=["firsts", "h0", "h1"])], axis=1)
     return scan
@@ -149,7 +150,7 @@ def repeated_passages(docs: DataFrame, size: int = PASSAGE) -> tuple[DataFrame,
     wanted = (phrases.join(recurring.select("hash"), "hash").join(copies.select(*KEY), KEY, "left_anti")
               .groupBy(*KEY).agg(F.collect_set("words").alias("phrases")))
     located = store(rows.join(wanted, KEY).mapInPandas(
-        _located(size, phrase), "doc_id long, digest long, text string, firsts array<int>, h0 array<long>, h1 array<long>"),
+        _located(size, phrase), "doc_id long, digest long, text string, firsts array<int>, h0 array<long>, h1 array<int>"),
         folder, "located")
 
     passages = located.select(*KEY, F.inline(F.arrays_zip("firsts", "h0", "h1")))
