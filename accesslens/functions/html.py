@@ -17,8 +17,8 @@ NAMED_ENTITIES = {
     "&nbsp;": " ",
 }
 
-_DEC = r"^&#([0-9]{1,7});"
-_HEX = r"^&#[xX]([0-9a-fA-F]{1,6});"
+_DEC = r"^&#0*([0-9]{1,7});"
+_HEX = r"^&#[xX]0*([0-9a-fA-F]{1,6});"
 
 
 def _code_point(number: Column) -> Column:

@@ -10,8 +10,9 @@ from accesslens.functions.columns import col
 # Apache's %t: day/English month/year:hour:minute:second and a +hhmm offset.
 APACHE_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 _APACHE_TIME_SHAPE = r"^\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\z"
-# Epoch seconds that fit a timestamp; longer digit runs are not instants.
-_EPOCH_SHAPE = r"^[0-9]{1,12}\z"
+_EPOCH_SHAPE = r"^[0-9]+\z"
+# The last second of the year 9999, where timestamps end.
+LAST_EPOCH_SECOND = 253402300799
 
 
 def event_time(text: str | Column) -> Column:
@@ -22,7 +23,8 @@ def event_time(text: str | Column) -> Column:
     t = col(text)
     apache = F.when(t.rlike(_APACHE_TIME_SHAPE),
                     F.try_to_timestamp(t, F.lit(APACHE_TIME_PATTERN)))
-    epoch = F.when(t.rlike(_EPOCH_SHAPE), F.timestamp_seconds(t.try_cast("long")))
+    seconds = F.when(t.rlike(_EPOCH_SHAPE), t.try_cast("long"))
+    epoch = F.when(seconds <= LAST_EPOCH_SECOND, F.timestamp_seconds(seconds))
     return F.coalesce(apache, epoch)
 
 
@@ -36,7 +38,8 @@ def local_date(ts: str | Column, offset: str = "+09:00") -> Column:
 EVENT_TIME_SQL = """
 CASE WHEN regexp_full_match({col}, '\\d{{2}}/[A-Z][a-z]{{2}}/\\d{{4}}:\\d{{2}}:\\d{{2}}:\\d{{2}} [+-]\\d{{4}}')
      THEN try_strptime({col}, '%d/%b/%Y:%H:%M:%S %z')::TIMESTAMPTZ AT TIME ZONE 'UTC'
-     WHEN regexp_full_match({col}, '[0-9]{{1,12}}') THEN to_timestamp({col}::BIGINT) AT TIME ZONE 'UTC'
+     WHEN regexp_full_match({col}, '[0-9]+') AND TRY_CAST({col} AS BIGINT) <= 253402300799
+     THEN to_timestamp(TRY_CAST({col} AS BIGINT)) AT TIME ZONE 'UTC'
 END
 """
 

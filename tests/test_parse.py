@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from accesslens.functions.timeparse import event_time
+from accesslens.operators.geo import client_address
 from accesslens.operators.parse import parse_access_log, select_log_files
 from tests.fixtures import LINES
 
@@ -90,3 +91,14 @@ def test_parse_never_fails_on_noise(spark):
     noise = ['"' * 50, "\\" * 99, '1 2 3 [x] "' + '\\"' * 500, "\x00\x01", "[]" * 100]
     rows = parse(spark, noise)
     assert len(rows) == len(noise)
+
+
+def test_epoch_text_is_judged_by_its_value(spark):
+    rows = [("0000001546788600",), ("1546788600",), ("253402300799",), ("253402300800",), ("9" * 30,), ("-5",)]
+    times = spark.createDataFrame(rows, "t string").select(event_time("t").cast("long")).collect()
+    assert [r[0] for r in times] == [1546788600, 1546788600, 253402300799, None, None, None]
+
+
+def test_client_of_a_line_that_starts_with_a_space(spark):
+    rows = spark.createDataFrame([(" x",), ("1.2.3.4 -",), ("",), (None,)], "message string")
+    assert [r[0] for r in rows.select(client_address()).collect()] == ["", "1.2.3.4", None, None]
