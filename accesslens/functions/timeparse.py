@@ -29,8 +29,20 @@ def event_time(text: str | Column) -> Column:
 
 
 def local_date(ts: str | Column, offset: str = "+09:00") -> Column:
-    """Calendar date of an instant at a fixed UTC offset (the site's calendar)."""
-    return F.to_date(F.from_utc_timestamp(col(ts), offset))
+    """Calendar date of an instant at a fixed UTC offset (the site's calendar).
+
+    Like :func:`truncated`, it counts seconds since 1970, so the session's time zone has no say.
+    """
+    hours, minutes = offset[1:].split(":")
+    east = (int(hours) * 3600 + int(minutes) * 60) * (-1 if offset[0] == "-" else 1)
+    seconds = F.unix_seconds(col(ts)) + F.lit(east)
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
+def truncated(ts: str | Column, seconds: int) -> Column:
+    """The start of the UTC hour, minute or other step of ``seconds`` in which an instant lies."""
+    whole = F.unix_seconds(col(ts))
+    return F.timestamp_seconds(whole - F.pmod(whole, F.lit(seconds)))
 
 
 # Reference SQL (DuckDB) for the same reading of time text: the Apache

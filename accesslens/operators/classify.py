@@ -9,9 +9,10 @@ crawler asking for ``index.php`` is both Search and Hack.
 Rules are matched case-sensitively and literally, in SQL's three-valued
 logic: a test on a NULL field is unknown, so a request with a NULL agent or
 request is never ``User``; it keeps a bot label only when another test is
-true.  The rule table is configuration: it is read once, size-checked and
-compiled into one boolean expression per class, so labelling is a single
-codegen'd pass with no join.
+true.  The rule table is configuration: it is read once, and the patterns of
+each class, field and mode become one array that is tested per request, so
+labelling is a single pass with no join and an expression that stays small
+however many rules there are.
 """
 
 from __future__ import annotations
@@ -26,9 +27,6 @@ REQUEST_COLUMNS = ["geoip", "user_agent", "os", "request", "timestamp"]
 CLASSES = ("Search", "Hack", "User")
 RULE_FIELDS = ("user_agent", "request")
 RULE_MODES = ("contains", "prefix")
-# The rule table is compiled into expressions; a table this large is a
-# mistake, not a configuration.
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,19 +37,10 @@ class Rule:
     mode: str
     pattern: str
 
-    def test(self) -> Column:
-        value = F.col(self.field)
-        if self.mode == "contains":
-            return value.contains(F.lit(self.pattern))
-        return value.startswith(F.lit(self.pattern))
-
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read and validate a rule table ``(rule_id, traffic_class, field, mode, pattern)``."""
-    rows = (rules.select("rule_id", "traffic_class", "field", "mode", "pattern")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} traffic rules")
+    rows = rules.select("rule_id", "traffic_class", "field", "mode", "pattern").collect()
     out = []
     for r in rows:
         if r.field not in RULE_FIELDS or r.mode not in RULE_MODES or r.pattern is None:
@@ -60,9 +49,22 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return sorted(out, key=lambda rule: rule.rule_id)
 
 
+def _holds(value: Column, mode: str, pattern: Column) -> Column:
+    return value.contains(pattern) if mode == "contains" else value.startswith(pattern)
+
+
+def matches_any(value: Column, mode: str, patterns: list[str]) -> Column:
+    """Whether ``value`` contains, or starts with, one of the patterns; NULL for a NULL value."""
+    return F.exists(F.lit(patterns), lambda p: _holds(value, mode, p))
+
+
 def any_rule(rules: list[Rule], traffic_class: str) -> Column:
     """OR of the class's tests (three-valued); FALSE when the class has none."""
-    tests = [r.test() for r in rules if r.traffic_class == traffic_class]
+    patterns: dict[tuple[str, str], list[str]] = {}
+    for r in rules:
+        if r.traffic_class == traffic_class:
+            patterns.setdefault((r.field, r.mode), []).append(r.pattern)
+    tests = [matches_any(F.col(field), mode, found) for (field, mode), found in patterns.items()]
     return reduce(lambda a, b: a | b, tests) if tests else F.lit(False)
 
 
@@ -131,16 +133,21 @@ def label_overlap(requests: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def rule_hit_counts(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     """How many requests each rule matches, every rule listed, in one pass."""
-    counts = requests.agg(*[F.count_if(r.test()).alias(f"r{i}") for i, r in enumerate(rules)])
-    rows = [F.struct(F.lit(r.rule_id).cast("int").alias("rule_id"),
-                     F.lit(r.traffic_class).alias("traffic_class"),
-                     F.lit(r.pattern).alias("pattern"),
-                     F.col(f"r{i}").cast("long").alias("hits"))
-            for i, r in enumerate(rules)]
-    if not rows:
-        return requests.sparkSession.createDataFrame(
-            [], "rule_id int, traffic_class string, pattern string, hits bigint")
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    schema = "rule_id int, traffic_class string, field string, mode string, pattern string"
+    table = requests.sparkSession.createDataFrame(
+        [(r.rule_id, r.traffic_class, r.field, r.mode, r.pattern) for r in rules], schema)
+    found = []
+    for field, mode in sorted({(r.field, r.mode) for r in rules}):
+        patterns = F.lit(sorted({r.pattern for r in rules if (r.field, r.mode) == (field, mode)}))
+        hit = F.filter(patterns, lambda p: _holds(F.col(field), mode, p))
+        found.append(F.transform(hit, lambda p: F.struct(
+            F.lit(field).alias("field"), F.lit(mode).alias("mode"), p.alias("pattern"))))
+    if not found:
+        return table.select("rule_id", "traffic_class", "pattern", F.lit(0).cast("long").alias("hits"))
+    every = F.concat(*[F.coalesce(f, F.array().cast("array<struct<field:string,mode:string,pattern:string>>")) for f in found])
+    counts = requests.select(F.inline(every)).groupBy("field", "mode", "pattern").agg(F.count(F.lit(1)).alias("hits"))
+    return table.join(counts, ["field", "mode", "pattern"], "left").select(
+        "rule_id", "traffic_class", "pattern", F.coalesce("hits", F.lit(0)).alias("hits"))
 
 
 # Reference SQL (DuckDB) over the raw tables.  The plain forms: a UNION ALL
@@ -212,3 +219,12 @@ FROM traffic_rules t
 """
 
 DISTINCT_REQUESTS_SQL = REQUESTS_SQL
+
+# Every located document with its labels, copies included: a label hangs on agent and request only.
+LABELLED_EVENTS_SQL = f"""
+SELECT e.*, f.traffic_class
+FROM access_events e
+JOIN (SELECT DISTINCT user_agent, request, traffic_class FROM ({CLASSIFIED_SQL}) c) f
+  ON e.user_agent IS NOT DISTINCT FROM f.user_agent AND e.request IS NOT DISTINCT FROM f.request
+WHERE e.geoip.ip IS NOT NULL
+"""

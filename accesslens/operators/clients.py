@@ -14,12 +14,13 @@ instead: a client has at most one row per second of the covered period
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.ipv4 import is_dotted_ipv4
 from accesslens.functions.text import referrer_host
 from accesslens.functions.timeparse import event_time, event_time_sql
+from accesslens.operators.classify import LABELLED_EVENTS_SQL
 
 PARSE_FAILURE_TAG = "_grokparsefailure"
 
@@ -121,6 +122,42 @@ def replayed_documents(collapsed: DataFrame) -> DataFrame:
     return collapsed.select("doc_id", F.col("ingested_at").alias("first_ingested"), "copies")
 
 
+def bare_agent() -> Column:
+    """The agent text without the quotes it may be stored in."""
+    agent = F.col("user_agent")
+    quoted = (F.length(agent) >= 2) & agent.startswith('"') & agent.endswith('"')
+    return F.when(quoted, F.substring(agent, F.lit(2), F.length(agent) - 2)).otherwise(agent)
+
+
+def agent_drift(events: DataFrame, prior: DataFrame) -> DataFrame:
+    """Agents of this week that the week before did not know."""
+    known = prior.select(bare_agent().alias("agent")).distinct()
+    current = (events.filter(F.col("user_agent").isNotNull())
+               .groupBy(bare_agent().alias("agent"))
+               .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("clientip").alias("clients"),
+                    F.min(event_time("timestamp")).alias("first_seen")))
+    return current.join(known, "agent", "left_anti")
+
+
+def attack_breakthroughs(hack: DataFrame) -> DataFrame:
+    """Requests an attacker was refused (4xx) and that later went through (2xx).
+
+    Answers are counted per second first, so the rows to order for one attacker
+    and request are bounded by the time covered, not by the traffic.
+    """
+    answer = F.col("response")
+    seconds = (hack.select(F.col("geoip.ip").alias("ip"), "request", event_time("timestamp").alias("t"),
+                           answer.rlike(r"^4[0-9]{2}\z").alias("refused"), answer.rlike(r"^2[0-9]{2}\z").alias("passed"))
+               .filter("request IS NOT NULL AND t IS NOT NULL AND (refused OR passed)")
+               .groupBy("ip", "request", "t").agg(F.count_if("refused").alias("refused"), F.count_if("passed").alias("passed")))
+    same = Window.partitionBy("ip", "request")
+    refused = seconds.withColumn("first_refused", F.min(F.when(F.col("refused") > 0, F.col("t"))).over(same))
+    through = refused.withColumn("first_success", F.min(F.when(
+        (F.col("passed") > 0) & (F.col("t") > F.col("first_refused")), F.col("t"))).over(same))
+    return (through.filter("t < first_success").groupBy("ip", "request", "first_refused", "first_success")
+            .agg(F.sum("refused").alias("refusals")))
+
+
 # Reference SQL (DuckDB).
 PARSED_DOCS_SQL = "SELECT * FROM access_events WHERE NOT coalesce(list_contains(tags, '_grokparsefailure'), false)"
 
@@ -181,3 +218,23 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR t - prev > INTERVAL 30 MINUTE THEN
 SELECT clientip, user_agent, min(t) AS session_start, max(t) AS session_end, count(*) AS hits
 FROM s GROUP BY clientip, user_agent, sid
 """
+
+_BARE_AGENT_SQL = """CASE WHEN length(user_agent) >= 2 AND user_agent LIKE '"%"'
+                          THEN substr(user_agent, 2, length(user_agent) - 2) ELSE user_agent END"""
+
+AGENT_DRIFT_SQL = f"""
+SELECT {_BARE_AGENT_SQL} AS agent, count(*) AS hits, count(DISTINCT clientip) AS clients,
+       min({event_time_sql('"timestamp"')}) AS first_seen
+FROM access_events WHERE user_agent IS NOT NULL GROUP BY 1
+HAVING agent NOT IN (SELECT {_BARE_AGENT_SQL} FROM prior_access_events WHERE user_agent IS NOT NULL)
+"""
+
+ATTACK_BREAKTHROUGHS_SQL = f"""
+WITH h AS (SELECT geoip.ip AS ip, request, response, {event_time_sql('"timestamp"')} AS t
+           FROM ({LABELLED_EVENTS_SQL}) e WHERE traffic_class = 'Hack' AND request IS NOT NULL),
+r AS (SELECT ip, request, min(t) AS first_refused FROM h WHERE regexp_full_match(response, '4[0-9][0-9]') GROUP BY 1, 2),
+s AS (SELECT r.ip, r.request, first_refused, min(t) AS first_success FROM r JOIN h USING (ip, request)
+      WHERE regexp_full_match(response, '2[0-9][0-9]') AND t > first_refused GROUP BY 1, 2, 3)
+SELECT s.ip, s.request, first_refused, first_success, count(*) AS refusals FROM s JOIN h USING (ip, request)
+WHERE regexp_full_match(response, '4[0-9][0-9]') AND t < first_success GROUP BY 1, 2, 3, 4
+"""

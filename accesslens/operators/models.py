@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.timeparse import event_time
+from accesslens.functions.timeparse import event_time, truncated
 from accesslens.operators.classify import Rule, any_rule
 
 NUMERIC_FEATURES = ["ua_length", "ua_digits", "ua_no_mozilla", "ua_quoted", "req_length", "req_depth",
@@ -98,7 +98,7 @@ def client_behavior(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.count_if(F.col("response").startswith("4") | F.col("response").startswith("5")).alias("_errors"),
                  F.count_distinct("request").alias("_paths"),
-                 F.count_distinct(F.date_trunc("hour", t)).alias("hours_active"))
+                 F.count_distinct(truncated(t, 3600)).alias("hours_active"))
             .select("clientip", "hits", "hours_active",
                     (F.col("_errors") / F.col("hits")).alias("error_share"),
                     (F.col("_paths") / F.col("hits")).alias("path_variety"),

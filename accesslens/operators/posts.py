@@ -5,11 +5,11 @@ rule is a substring test with no boundary: a request reads post ``u`` when
 it contains ``uid=<u>`` anywhere ('uid=123' reads posts 1, 12 and 123;
 'guid=7' reads 7).  Run as written that is a nested-loop join of every
 request with every post.  Here it is an exact equi-join instead: for every
-occurrence of ``uid=`` the text that follows is cut to all its prefixes up
-to the longest catalogue uid, and a post matches exactly when its uid is
-one of those prefixes.  Each request expands to (occurrences x longest
-uid) candidate keys, de-duplicated before the join, and the join is a hash
-join on the uid string that Spark may broadcast or shuffle as sizes say.
+occurrence of ``uid=`` the text that follows is cut to its prefixes of the
+lengths that catalogue uids have, and a post matches exactly when its uid is
+one of those prefixes.  Each request expands to (occurrences x uid lengths)
+candidate keys, de-duplicated before the join, and the join is a hash join on
+the uid string that Spark may broadcast or shuffle as sizes say.
 """
 
 from __future__ import annotations
@@ -29,21 +29,21 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.select(*POST_KEYS).distinct()
 
 
-def longest_uid(posts: DataFrame) -> int:
-    """Length of the longest catalogue uid (one small aggregate)."""
-    value = posts.agg(F.max(F.length("uid"))).first()[0]
-    return int(value or 0)
+def uid_lengths(posts: DataFrame) -> list[int]:
+    """The lengths that catalogue uids have, ascending: a few numbers, however many posts there are."""
+    return sorted(posts.agg(F.collect_set(F.length("uid"))).first()[0])
 
 
-def uid_candidates(request: Column, max_len: int) -> Column:
-    """Every prefix (0..max_len chars) of the text after each 'uid=' in ``request``.
+def uid_candidates(request: Column, lengths: list[int]) -> Column:
+    """The prefixes of the given lengths of the text after each 'uid=' in ``request``.
 
     The lookahead keeps each match to the four characters of 'uid=', so
     overlapping and repeated occurrences are all found.
     """
-    following = F.regexp_extract_all(request, F.lit(f"(?s)uid=(?=(.{{0,{max_len}}}))"), 1)
+    following = F.regexp_extract_all(request, F.lit(f"(?s)uid=(?=(.{{0,{max(lengths, default=0)}}}))"), 1)
+    every = F.lit(lengths).cast("array<int>")
     prefixes = F.transform(following, lambda s: F.transform(
-        F.sequence(F.lit(0), F.length(s)), lambda n: F.substring(s, 1, n)))
+        F.filter(every, lambda n: n <= F.length(s)), lambda n: F.substring(s, 1, n)))
     return F.array_distinct(F.flatten(prefixes))
 
 
@@ -55,8 +55,7 @@ def exact_uid_values(request: Column) -> Column:
         lambda p: p["value"]))
 
 
-def match_posts(labelled: DataFrame, posts: DataFrame, match: str = "substring",
-                max_uid_len: int | None = None) -> DataFrame:
+def match_posts(labelled: DataFrame, posts: DataFrame, match: str = "substring") -> DataFrame:
     """One row per labelled request and distinct post it reads.
 
     ``match='substring'`` keeps the original boundary-free rule;
@@ -65,9 +64,7 @@ def match_posts(labelled: DataFrame, posts: DataFrame, match: str = "substring",
     """
     catalogue = distinct_posts(posts)
     if match == "substring":
-        if max_uid_len is None:
-            max_uid_len = longest_uid(catalogue)
-        keys = uid_candidates(F.col("request"), max_uid_len)
+        keys = uid_candidates(F.col("request"), uid_lengths(posts))
     elif match == "exact":
         keys = exact_uid_values(F.col("request"))
     else:
@@ -85,15 +82,14 @@ def with_area(df: DataFrame, home: str = "KR") -> DataFrame:
                         .otherwise(F.lit(FOREIGN_AREA))))
 
 
-def post_hits(labelled: DataFrame, posts: DataFrame, match: str = "substring",
-              max_uid_len: int | None = None) -> DataFrame:
+def post_hits(labelled: DataFrame, posts: DataFrame, match: str = "substring") -> DataFrame:
     """Requests joined to the posts they read, with their area.
 
     The country filter runs before the join so the expansion never sees
     requests that cannot reach the result.
     """
     with_country = labelled.filter(F.col("geoip.country_code2").isNotNull())
-    return with_area(match_posts(with_country, posts, match, max_uid_len))
+    return with_area(match_posts(with_country, posts, match))
 
 
 # ---------------------------------------------------------------- catalogue

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import request_path
-from accesslens.functions.timeparse import event_time, event_time_sql, local_date
-from accesslens.operators.classify import (CLASSIFIED_SQL, HACK_TRAFFIC_SQL, located)
+from accesslens.functions.timeparse import event_time, event_time_sql, local_date, truncated
+from accesslens.operators.classify import CLASSIFIED_SQL, HACK_TRAFFIC_SQL, LABELLED_EVENTS_SQL, located
 from accesslens.operators.graph import ATTACKER_CLUSTERS_SQL_TEMPLATE
 from accesslens.operators.posts import MATCH_POSTS_EXACT_SQL_TEMPLATE, MATCH_POSTS_SQL_TEMPLATE
 
@@ -113,10 +113,33 @@ def os_share_by_class(classified: DataFrame) -> DataFrame:
 
 def traffic_by_hour(classified: DataFrame) -> DataFrame:
     """Rows per (UTC hour of the request time, class); NULL times form one group."""
-    hour = F.date_trunc("hour", event_time("timestamp"))
+    hour = truncated(event_time("timestamp"), 3600)
     return classified.groupBy(hour.alias("hour"), "traffic_class").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def status_class_timeline(labelled: DataFrame) -> DataFrame:
+    """Refused (4xx) and failed (5xx) requests per UTC hour and class."""
+    hour = truncated(event_time("timestamp"), 3600)
+    return labelled.groupBy(hour.alias("hour"), "traffic_class").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("response").rlike(r"^4[0-9]{2}\z")).alias("client_errors"),
+        F.count_if(F.col("response").rlike(r"^5[0-9]{2}\z")).alias("server_errors"))
+
+
+def post_reader_countries(hits: DataFrame) -> DataFrame:
+    """From how many countries each post is read, and whether only from abroad."""
+    return hits.groupBy("uid", "postnum", "postname").agg(
+        F.count_distinct(_code()).alias("countries"), F.every(F.col("area") != F.lit("KOREA")).alias("abroad_only"))
+
+
+def traffic_map(classified: DataFrame) -> DataFrame:
+    """Requests and clients per cell of one degree and class; requests without a valid position are left out."""
+    lat, lon = F.col("geoip.latitude"), F.col("geoip.longitude")
+    placed = classified.filter(lat.between(-90, 90) & lon.between(-180, 180))
+    return placed.groupBy(F.floor(lat).cast("int").alias("cell_lat"), F.floor(lon).cast("int").alias("cell_lon"),
+                          "traffic_class").agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("geoip.ip").alias("clients"))
+
+
 def traffic_spike_hours(hourly: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Hours whose count exceeds the class mean by more than ``threshold`` population SDs."""
     w = Window.partitionBy("traffic_class")
@@ -285,3 +308,23 @@ GROUP BY 1 ORDER BY hits DESC, path ASC LIMIT 20
 
 
 ATTACKER_CLUSTERS_SQL = ATTACKER_CLUSTERS_SQL_TEMPLATE.format(hack=HACK_TRAFFIC_SQL)
+
+STATUS_CLASS_TIMELINE_SQL = f"""
+SELECT date_trunc('hour', {event_time_sql('"timestamp"')}) AS hour, traffic_class, count(*) AS hits,
+       count(*) FILTER (WHERE regexp_full_match(response, '4[0-9][0-9]')) AS client_errors,
+       count(*) FILTER (WHERE regexp_full_match(response, '5[0-9][0-9]')) AS server_errors
+FROM ({LABELLED_EVENTS_SQL}) e GROUP BY 1, 2
+"""
+
+POST_READER_COUNTRIES_SQL = f"""
+SELECT uid, postnum, postname, count(DISTINCT geoip.country_code2) AS countries,
+       count(*) FILTER (WHERE area = 'KOREA') = 0 AS abroad_only
+FROM ({POST_HITS_SQL}) h GROUP BY 1, 2, 3
+"""
+
+TRAFFIC_MAP_SQL = f"""
+SELECT CAST(floor(geoip.latitude) AS INT) AS cell_lat, CAST(floor(geoip.longitude) AS INT) AS cell_lon, traffic_class,
+       count(*) AS hits, count(DISTINCT geoip.ip) AS clients
+FROM ({CLASSIFIED_SQL}) c
+WHERE geoip.latitude BETWEEN -90 AND 90 AND geoip.longitude BETWEEN -180 AND 180 GROUP BY 1, 2, 3
+"""

@@ -10,8 +10,9 @@ back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from accesslens.operators import classify as C
 from accesslens.operators import clients as CL
@@ -26,7 +27,7 @@ from accesslens.operators import sketches as S
 from accesslens.plans import inputs as I
 from accesslens.plans import weekly as W
 from accesslens.plans.rundate import run_date
-from accesslens.session import new_run_dir
+from accesslens.session import new_run_dir, shared_dir
 from accesslens.sources import logs as LG
 from accesslens.sources import reports as RS
 from accesslens.sources import tables
@@ -248,6 +249,29 @@ def approx_post_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.approx_post_readers(I.post_hits(spark, tables_dir))
 
 
+def status_class_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = C.located(tables.access_events(spark, tables_dir))
+    return R.status_class_timeline(C.classify(events.select("timestamp", "user_agent", "request", "response"),
+                                              I.rules(spark, tables_dir)))
+
+
+def post_reader_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.post_reader_countries(I.post_hits(spark, tables_dir))
+
+
+def traffic_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.traffic_map(I.classified(spark, tables_dir))
+
+
+def agent_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.agent_drift(tables.access_events(spark, tables_dir),
+                          tables.read_table(spark, tables_dir, "prior_access_events"))
+
+
+def attack_breakthroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CL.attack_breakthroughs(C.hack_traffic(C.located(tables.access_events(spark, tables_dir)), I.rules(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ raw lines
 
 def select_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,65 +302,74 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = tables.log_lines(spark, tables_dir).select("line_id", "file_path", "message")
-    return PA.late_lines(PA.parse_access_log(lines), run_date(spark, tables_dir))
+    lines = tables.log_lines(spark, tables_dir)
+    parsed = PA.parse_access_log(lines.select("line_id", "file_path", "message"))
+    return PA.late_lines(parsed, run_date(lines, "landed_at"))
 
 
 # ------------------------------------------------- stored and published outputs
 
-def _events_and_rules(spark: SparkSession, tables_dir: str):
-    return (tables.access_events(spark, tables_dir), tables.board_posts(spark, tables_dir),
-            I.rules(spark, tables_dir))
+def _week(spark: SparkSession, tables_dir: str, events: str = "access_events"):
+    """What the weekly analysis reads, and the date it runs under."""
+    stored = tables.read_table(spark, tables_dir, events)
+    return (stored, tables.board_posts(spark, tables_dir), I.rules(spark, tables_dir)), run_date(stored, "ingested_at")
+
+
+def report_store(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder of a data folder's published reports, one snapshot beside the other."""
+    return f"{shared_dir(spark)}/reports/{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
 def weekly_analysis_v3(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the later weekly analysis, file its four reports, return them in long form."""
     folder = new_run_dir(spark, "weekly-v3")
-    events, posts, rules = _events_and_rules(spark, tables_dir)
-    reports = W.analysis_v3(events, posts, rules, f"{folder}/stages")
-    snapshot = W.publish(reports, f"{folder}/reports", run_date(spark, tables_dir))
-    return snapshot.drop("run_date")
+    week, date = _week(spark, tables_dir)
+    return W.publish(W.analysis_v3(*week, f"{folder}/stages"), f"{folder}/reports", date).drop("run_date")
 
 
 def weekly_analysis_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the earlier weekly analysis: five reports plus the post-hit export."""
     folder = new_run_dir(spark, "weekly-v2")
-    date = run_date(spark, tables_dir)
-    events, posts, rules = _events_and_rules(spark, tables_dir)
-    reports, hits = W.analysis_v2(events, posts, rules, f"{folder}/stages")
+    week, date = _week(spark, tables_dir)
+    reports, hits = W.analysis_v2(*week, f"{folder}/stages")
     W.export_post_hits(hits, f"{folder}/post_hits", date)
     return W.publish(reports, f"{folder}/reports", date).drop("run_date")
 
 
-def publish_weekly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """File the later analysis's reports as the run date's snapshot (twice: a rerun replaces)."""
-    folder = new_run_dir(spark, "publish")
-    date = run_date(spark, tables_dir)
-    events, posts, rules = _events_and_rules(spark, tables_dir)
-    reports = W.analysis_v3(events, posts, rules, f"{folder}/stages")
-    W.publish(reports, f"{folder}/reports", date)
-    return W.publish(reports, f"{folder}/reports", date)
+def publish_weekly_reports(spark: SparkSession, tables_dir: str, events: str = "access_events") -> DataFrame:
+    """File the later analysis's reports in the lasting store, as the snapshot of the run's date."""
+    week, date = _week(spark, tables_dir, events)
+    reports = W.analysis_v3(*week, f"{new_run_dir(spark, 'publish')}/stages")
+    return W.publish(reports, report_store(spark, tables_dir), date)
 
 
 def load_dashboard_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the run's snapshot, then load the dashboard's four reports from it."""
-    folder = new_run_dir(spark, "dashboard")
-    date = run_date(spark, tables_dir)
-    events, posts, rules = _events_and_rules(spark, tables_dir)
-    W.publish(W.analysis_v3(events, posts, rules, f"{folder}/stages"), f"{folder}/reports", date)
-    return RS.load_dashboard(spark, f"{folder}/reports", date)
+    """The dashboard's four reports from the store; a run not yet published is published first."""
+    root, date = report_store(spark, tables_dir), run_date(tables.access_events(spark, tables_dir), "ingested_at")
+    if not RS.is_published(spark, root, date):
+        publish_weekly_reports(spark, tables_dir)
+    return RS.load_dashboard(spark, root, date)
+
+
+def week_over_week_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish last week's and this week's reports side by side and compare the two snapshots."""
+    dates = []
+    for events in ("prior_access_events", "access_events"):
+        publish_weekly_reports(spark, tables_dir, events)
+        dates.append(run_date(tables.read_table(spark, tables_dir, events), "ingested_at"))
+    return RS.compare_reports(spark, report_store(spark, tables_dir), *dates)
 
 
 def post_hits_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "post-hits-export")
     return W.export_post_hits(I.post_hits(spark, tables_dir), f"{folder}/post_hits",
-                              run_date(spark, tables_dir))
+                              run_date(tables.access_events(spark, tables_dir), "ingested_at"))
 
 
 def weekly_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "ingest")
-    stored = W.weekly_log_ingest(tables.log_lines(spark, tables_dir), tables.geo_ranges(spark, tables_dir),
-                                 f"{folder}/events", run_date(spark, tables_dir))
+    lines = tables.log_lines(spark, tables_dir)
+    stored = W.weekly_log_ingest(lines, tables.geo_ranges(spark, tables_dir), f"{folder}/events", run_date(lines, "landed_at"))
     return stored.select(*W.INGEST_COLUMNS, "run_date")
 
 
@@ -347,7 +380,7 @@ def archive_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def board_catalogue_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "catalogue")
-    return W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/urldata")
+    return W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/catalogue")
 
 
 def replayed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,10 +399,11 @@ def weekly_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     and its reports are published; the snapshot is returned.
     """
     folder = new_run_dir(spark, "end-to-end")
-    date = run_date(spark, tables_dir)
-    stored = W.weekly_log_ingest(tables.log_lines(spark, tables_dir), tables.geo_ranges(spark, tables_dir),
+    lines = tables.log_lines(spark, tables_dir)
+    date = run_date(lines, "landed_at")
+    stored = W.weekly_log_ingest(lines, tables.geo_ranges(spark, tables_dir),
                                  f"{folder}/events", date)
-    posts = W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/urldata")
+    posts = W.build_catalogue(tables.listing_pages(spark, tables_dir), f"{folder}/catalogue")
     reports = W.analysis_v3(stored, posts, I.rules(spark, tables_dir), f"{folder}/stages")
     return W.publish(reports, f"{folder}/reports", date)
 

@@ -1,8 +1,8 @@
 """Published reports: one JSON Lines file per report, filed by run date.
 
 Layout: ``<root>/<report>/run_date=<yyyy-mm-dd>/part-*.json``.  Publishing a
-run date again replaces that date's folder of each report and leaves every
-other date untouched (dynamic partition overwrite).  JSON omits NULL
+run date again replaces that date's folder of each report, with an empty one if
+the report has no rows, and leaves every other date untouched.  JSON omits NULL
 fields; readers use an explicit schema, so they come back as NULL.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,13 +25,20 @@ PUBLISHED_ROWS = T.StructType(REPORT_ROWS.fields + [T.StructField("run_date", T.
 
 def write_report(report: DataFrame, path: str, run_date: dt.date | None = None) -> None:
     """Write a small report as a single JSON Lines file (under its run date if given)."""
-    out = report.coalesce(1)
-    if run_date is None:
-        out.write.mode("overwrite").json(path)
-        return
-    (out.withColumn("run_date", F.lit(run_date))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").json(path))
+    folder = path if run_date is None else f"{path}/run_date={run_date}"
+    report.coalesce(1).write.mode("overwrite").json(folder)
+
+
+def is_published(spark: SparkSession, root: str, run_date: dt.date, names: list[str] | None = None) -> bool:
+    """Whether the store has all the named reports of a run date, empty ones included."""
+    try:
+        for name in names or DASHBOARD_ORDER:
+            spark.read.schema(REPORT_ROWS).json(f"{root}/{name}/run_date={run_date}")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def publish_reports(reports: dict[str, DataFrame], root: str, run_date: dt.date) -> None:
@@ -56,3 +64,13 @@ def load_dashboard(spark: SparkSession, root: str, run_date: dt.date) -> DataFra
     order = F.array_position(F.array(*[F.lit(n) for n in DASHBOARD_ORDER]), F.col("report")).cast("int")
     rows = read_reports(spark, root, run_date, DASHBOARD_ORDER)
     return rows.select(order.alias("report_order"), *[c for c in REPORT_ROWS.fieldNames()])
+
+
+def compare_reports(spark: SparkSession, root: str, before: dt.date, now: dt.date) -> DataFrame:
+    """Every item of the two snapshots with its count in each; NULL where a snapshot lacks it."""
+    item = [c for c in REPORT_ROWS.fieldNames() if c not in ("rank", "hits")]
+    both = read_reports(spark, root, before).unionByName(read_reports(spark, root, now))
+    counts = both.groupBy(*item).agg(
+        F.max(F.when(F.col("run_date") == F.lit(now), F.col("hits"))).alias("hits"),
+        F.max(F.when(F.col("run_date") == F.lit(before), F.col("hits"))).alias("previous_hits"))
+    return counts.withColumn("change", F.col("hits") - F.col("previous_hits"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.timeparse import event_time
+from accesslens.functions.timeparse import event_time, truncated
 from accesslens.operators.classify import Rule, any_rule
 
 WINDOW_SECONDS = 600
@@ -53,7 +53,7 @@ def attack_bursts(documents: DataFrame, rules: list[Rule], threshold: int = 30)
     """(address, UTC minute) pairs with at least ``threshold`` Hack documents."""
     t = event_time("timestamp")
     hack = _labelled(documents, rules).filter(F.col("traffic_class") == F.lit("Hack"))
-    counts = (hack.withColumn("minute", F.date_trunc("minute", t)).filter(F.col("minute").isNotNull())
+    counts = (hack.withColumn("minute", truncated(t, 60)).filter(F.col("minute").isNotNull())
               .groupBy(F.col("geoip.ip").alias("ip"), "minute").agg(F.count(F.lit(1)).alias("hits")))
     return counts.filter(F.col("hits") >= threshold)
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["access_events", "log_lines", "board_posts", "listing_pages", "geo_ranges", "traffic_rules"]
+TABLES = ["access_events", "prior_access_events", "log_lines", "board_posts", "listing_pages", "geo_ranges", "traffic_rules"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -61,6 +61,11 @@ CASES = [
     (J.parse_failures_by_file, PA.PARSE_FAILURES_BY_FILE_SQL, False),
     (J.repeated_lines, PA.REPEATED_LINES_SQL, False),
     (J.late_lines, PA.LATE_LINES_SQL, False),
+    (J.status_class_timeline, R.STATUS_CLASS_TIMELINE_SQL, False),
+    (J.post_reader_countries, R.POST_READER_COUNTRIES_SQL, False),
+    (J.traffic_map, R.TRAFFIC_MAP_SQL, False),
+    (J.agent_drift, CL.AGENT_DRIFT_SQL, False),
+    (J.attack_breakthroughs, CL.ATTACK_BREAKTHROUGHS_SQL, False),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

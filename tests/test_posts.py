@@ -7,8 +7,9 @@ from html.parser import HTMLParser
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from accesslens.operators.posts import extract_links, extract_posts, match_posts
+from accesslens.operators.posts import extract_links, extract_posts, match_posts, uid_candidates
 from tests.fixtures import LISTING_PAGE
 
 
@@ -36,6 +37,14 @@ def test_substring_rule(spark):
                    ("/?uid=123", "123"), ("/?uid=uid=7", "7")]
 
 
+def test_one_long_uid_adds_one_key_per_request(spark):
+    long = "9" * 5000
+    reqs = ["/?uid=" + long, "/?uid=12" + "x" * 6000]
+    got = pairs(match_posts(labelled(spark, reqs), catalogue(spark, [long, "12", "9"])))
+    assert got == sorted([(reqs[0], long), (reqs[0], "9"), (reqs[1], "12")])
+    assert len(spark.range(1).select(uid_candidates(F.lit(reqs[0]), [1, 2, 5000])).first()[0]) == 3
+
+
 def test_exact_rule(spark):
     reqs = ["/?uid=123", "/?guid=7", "/?a=1&uid=7&uid=7", "/uid=7", "/?uid=12x", "/?uid"]
     got = pairs(match_posts(labelled(spark, reqs), catalogue(spark, ["12", "123", "7"]), match="exact"))

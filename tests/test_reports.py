@@ -1,10 +1,13 @@
 """The analysis on hand-built events and posts: labels, joins and every report."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from accesslens.operators import classify as C
 from accesslens.operators import posts as P
 from accesslens.operators import reports as R
+from accesslens.plans import jobs as J
+from tests.conftest import scale_dir
 from tests.fixtures import events, posts, rules_df
 
 
@@ -114,3 +117,29 @@ def test_rule_hits(stages):
     _, rules, requests, _, _ = stages
     got = dict(rows(C.rule_hit_counts(requests, rules), "pattern", "hits"))
     assert got["bingbot"] == 2 and got["Java"] == 1 and got["GoogleBot"] == 0 and len(got) == 24
+
+
+def test_more_than_ten_thousand_rules(spark):
+    rules = [C.Rule(i, "Hack", "user_agent", "contains", f"bot-{i:05d}") for i in range(12_000)]
+    rows = [("bot-11999", "/"), ("browser", "/"), (None, "/")]
+    asked = spark.createDataFrame(rows, "user_agent string, request string")
+    assert {(r.user_agent, r.traffic_class) for r in C.classify(asked, rules).collect()} == {
+        ("bot-11999", "Hack"), ("browser", "User")}
+    assert [r.rule_id for r in C.rule_hit_counts(asked, rules).filter("hits > 0").collect()] == [11_999]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Seoul", "Asia/Kolkata"])
+def test_days_and_hours_do_not_follow_the_session_zone(spark, zone):
+    folder = scale_dir("sf0.001")
+
+    def rows():
+        return [sorted(map(repr, job(spark, folder).select(
+            *[F.unix_seconds(c).alias(c) if t == "timestamp" else F.col(c) for c, t in job(spark, folder).dtypes]).collect()))
+            for job in (J.traffic_by_hour, J.daily_country_class, J.late_lines)]
+
+    expected = rows()
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert rows() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from accesslens.plans import jobs as J
 from accesslens.plans import weekly as W
+from accesslens.schemas import REPORT_ROWS
 from accesslens.sources import logs as LG
 from accesslens.sources import reports as RS
 from accesslens.sources.posts import read_posts, write_posts
+from tests.conftest import scale_dir
 from tests.fixtures import posts
 
 
@@ -76,3 +79,25 @@ def test_export_rerun(spark, scratch_dir):
     got = W.export_post_hits(hits, target, dt.date(2026, 3, 9))
     assert got.count() == 1
     assert spark.read.json(target).count() == 2
+
+
+def test_two_weeks_of_reports_stay_side_by_side(spark):
+    folder = scale_dir("sf0.001")
+    changes = J.week_over_week_reports(spark, folder).collect()
+    root = J.report_store(spark, folder)
+    weeks = [RS.read_reports(spark, root, dt.date(2026, 3, day)).collect() for day in (2, 9)]
+    item = [c for c in REPORT_ROWS.fieldNames() if c not in ("rank", "hits")]
+    before, now = ({tuple(r[c] for c in item): r.hits for r in week} for week in weeks)
+    assert before and now
+    assert {tuple(r[c] for c in item): (r.hits, r.previous_hits) for r in changes} == {
+        k: (now.get(k), before.get(k)) for k in before.keys() | now.keys()}
+    assert len(J.load_dashboard_reports(spark, folder).collect()) == len(weeks[1])
+
+
+def test_an_empty_report_replaces_a_full_one(spark, scratch_dir):
+    day = dt.date(2026, 3, 9)
+    assert not RS.is_published(spark, scratch_dir, day, ["Hack"])
+    for rows in (report(spark, 5), report(spark, 5).limit(0)):
+        RS.publish_reports({"Hack": rows}, scratch_dir, day)
+    assert RS.is_published(spark, scratch_dir, day, ["Hack"])
+    assert RS.read_reports(spark, scratch_dir, day, ["Hack"]).count() == 0
