@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import (
     chat, fingerprints, licenses, mixing, packing, passages, quality, rules, simhash, toxicity)
-from accesslens.llm.tables import KEY, NO_ID, id_or_null, read
+from accesslens.llm.tables import KEY, id_or_null, read
 from accesslens.llm.tokens import vocabulary
 from accesslens.session import new_run_dir, store
 
@@ -92,9 +92,4 @@ def rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document; an empty list where there is none."""
     docs = read(spark, tables_dir, "documents")
-    notices = licenses.scan(docs, licenses.train(docs))
-    found = notices.groupBy("doc_id").agg(F.sort_array(F.collect_list(
-        F.struct("paragraph", "family", "probability", "likeness", "confirmed"))).alias("notices"))
-    ids = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"))
-    none = F.array().cast(found.schema["notices"].dataType)
-    return ids.join(found, "doc_id", "left").select(id_or_null(), F.coalesce("notices", none).alias("notices"))
+    return licenses.by_document(docs, licenses.train(docs)).select(id_or_null(), "notices")

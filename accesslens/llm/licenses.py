@@ -115,3 +115,14 @@ def scan(docs: DataFrame, model: PipelineModel) -> DataFrame:
     near = found.withColumn("likeness", likeness(F.col("words"), F.col("family")))
     return near.select(*KEY, "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("family").cast("int") + 1).alias("family"),
                        "probability", "likeness", (F.col("likeness") >= LIKENESS).alias("confirmed"))
+
+
+def by_document(docs: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every row of ``docs`` as ``doc_id``, ``digest`` and ``notices``, an empty list where there is none.
+
+    Rows that share a ``doc_id``, or have none, each get the notices of their own text.
+    """
+    found = scan(docs, model).groupBy(*KEY).agg(F.sort_array(F.collect_set(
+        F.struct("paragraph", "family", "probability", "likeness", "confirmed"))).alias("notices"))
+    none = F.array().cast(found.schema["notices"].dataType)
+    return texts(docs).select(*KEY).join(found, KEY, "left").select(*KEY, F.coalesce("notices", none).alias("notices"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.llm import chat, fingerprints, licenses, linear, quality, rules, toxicity
+from accesslens.llm.tables import NO_ID
 from tests.llm.cases import documents, odd_rows, prose
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
@@ -134,6 +135,12 @@ def test_licence_notices_are_found_and_named(spark):
     found = {(r.doc_id, r.paragraph, r.family) for r in licenses.scan(docs, model).filter("confirmed").collect()}
     assert found == {(100, 1, "mit"), (101, 0, "apache")}
     assert licenses.scan(documents(spark), model).filter("confirmed").collect() == []
+    notice = "Released under the MIT License."
+    shared = [(7, notice, "a", None, None, None), (7, notice, "a", None, None, None), (7, "no notice", "a", None, None, None),
+              (None, notice, "a", None, None, None), (None, None, "a", None, None, None)]
+    rows = licenses.by_document(documents(spark, shared), model).collect()
+    assert sorted((r.doc_id, [n.family for n in r.notices]) for r in rows) == [
+        (NO_ID, []), (NO_ID, ["mit"]), (7, []), (7, ["mit"]), (7, ["mit"])]
 
 
 def test_dialogue_from_each_side(spark):
