@@ -77,6 +77,11 @@ class Model:
         found = np.unique(found[self.weights[found] != 0])
         return sigmoid(self.weights[found].sum(dtype=np.float64) - self.thresholds)
 
+    def likelihood(self, hashes: np.ndarray, grade: int) -> float:
+        """Probability that a text with these features has exactly this grade."""
+        edges = np.r_[1.0, self.reach(hashes), 0.0]
+        return edges[grade] - edges[grade + 1]
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -106,14 +111,31 @@ def gathered(sample: DataFrame, features: Callable[[str], np.ndarray],
     return [(r.grade, *(np.frombuffer(x, dtype=np.int32) for x in (r.own, r.gained, r.lost))) for r in found]
 
 
+#: Multiples of the penalty to choose from: few or doubtful labels need a stronger one.
+STRENGTHS = (1, 3, 10)
+
+
 def fit(rows: list, grades: int, penalty: float, twin_penalty: float = 0.0, rounds: int = 200) -> Model:
     """Weights and thresholds that make the sampled grades likely.
 
     ``penalty`` weighs the sum of absolute weights, ``twin_penalty`` the mean
-    squared change of score between a text and its twin.  The penalty picks the
-    features that matter but also shrinks them, so their weights are fitted once
-    more, alone and with a tenth of it.
+    squared change of score between a text and its twin.  Of several multiples of
+    the penalty, the one counts that best foretells a quarter of the sample from
+    the rest, so that chance patterns of a small sample gain no weight.
     """
+    rows = sorted(rows, key=lambda r: (r[0], r[1].tobytes()))  # the same sum in any order of arrival
+    rest, quarter = [r for i, r in enumerate(rows) if i % 4], rows[::4]
+
+    def surprise(strength: int) -> float:
+        model = _refit(rest, grades, penalty * strength, twin_penalty, rounds)
+        return -sum(np.log(max(model.likelihood(own.astype(np.uint64), grade), 1e-9)) for grade, own, *_ in quarter)
+
+    best = min(STRENGTHS, key=surprise) if rest else 1
+    return _refit(rows, grades, penalty * best, twin_penalty, rounds)
+
+
+def _refit(rows: list, grades: int, penalty: float, twin_penalty: float, rounds: int) -> Model:
+    """Pick the features that matter with the whole penalty, which also shrinks them; then fit them with a tenth of it."""
     first = _fit(rows, grades, penalty, twin_penalty, rounds, None)
     return _fit(rows, grades, penalty / 10, twin_penalty, rounds, np.flatnonzero(first.weights)) if rows else first
 
@@ -126,7 +148,6 @@ def _fit(rows: list, grades: int, penalty: float, twin_penalty: float, rounds: i
     thresholds = np.linspace(-1, 1, grades - 1) if grades > 2 else np.zeros(1)
     if not rows:
         return Model(np.zeros(SIZE, dtype=np.float32), thresholds)
-    rows = sorted(rows, key=lambda r: (r[0], r[1].tobytes()))  # the same sum in any order of arrival
     grade = np.array([r[0] for r in rows])
     if names is None:
         every = np.concatenate([r[1] for r in rows])
