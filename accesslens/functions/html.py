@@ -1,71 +1,68 @@
-"""Text of listing-page markup: tags removed, entities decoded, ends stripped."""
+"""What a board's listing page says: its title links and its number and view cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+from html.parser import HTMLParser
 
-from accesslens.functions.columns import col
+_NO_CONTENT = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: A new element of these kinds ends an open one, as authors may leave out the closing tag.
+_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "a": ("a",)}
+_CUT_TAG = re.compile(r"<[^<>]*\Z")
 
-# Named character references decoded here, with their characters.
-NAMED_ENTITIES = {
-    "&amp;": "&",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&nbsp;": " ",
-}
 
-_DEC = r"^&#0*([0-9]{1,7});"
-_HEX = r"^&#[xX]0*([0-9a-fA-F]{1,6});"
+class ListingPage(HTMLParser):
+    """Collects ``links`` as (href, text) and the text of the ``cells`` of each class asked for.
 
-
-def _code_point(number: Column) -> Column:
-    """The character with this code point, via its UTF-32 bytes."""
-    return F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
-
-
-def decode_entities(text: str | Column) -> Column:
-    """Decode character references in one left-to-right pass.
-
-    The text is cut before every '&'; each piece decodes only the reference
-    it starts with, so a decoded '&' is never decoded again ('&amp;lt;'
-    stays '&lt;').
+    A title link is an ``a`` directly inside a ``div`` directly inside a ``td``,
+    with a closing tag.  References are decoded and inner tags left out; white
+    space is stripped at both ends.  A tag that the end of the page cuts off is
+    left out.
     """
-    pieces = F.split(col(text), "(?=&)")
-
-    def decode_piece(p: Column) -> Column:
-        expr = None
-        for ref, char in NAMED_ENTITIES.items():
-            cond = p.startswith(ref)
-            value = F.concat(F.lit(char), F.substring(p, len(ref) + 1, 1 << 30))
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        dec_digits = F.regexp_extract(p, _DEC, 1)
-        hex_digits = F.regexp_extract(p, _HEX, 1)
-        dec_value = dec_digits.cast("long")
-        hex_value = F.conv(hex_digits, 16, 10).cast("long")
-        expr = (expr
-                .when(p.rlike(_DEC) & (dec_value <= 0x10FFFF) & (dec_value > 0),
-                      F.concat(_code_point(dec_value),
-                               F.substring(p, F.length(dec_digits) + 4, 1 << 30)))
-                .when(p.rlike(_HEX) & (hex_value <= 0x10FFFF) & (hex_value > 0),
-                      F.concat(_code_point(hex_value),
-                               F.substring(p, F.length(hex_digits) + 5, 1 << 30))))
-        return expr.otherwise(p)
-
-    return F.array_join(F.transform(pieces, decode_piece), "")
-
-
-def strip_tags(html: str | Column) -> Column:
-    return F.regexp_replace(col(html), r"<[^>]*>", "")
-
-
-def strip_space(text: str | Column) -> Column:
-    """Remove white space (Unicode-aware) at both ends; inner runs stay."""
-    return F.regexp_replace(col(text), r"(?U)^\s+|\s+$", "")
-
 
-def element_text(inner_html: str | Column) -> Column:
-    """What a reader sees: tags removed, references decoded, ends stripped."""
-    return strip_space(decode_entities(strip_tags(inner_html)))
+    def __init__(self, html: str, classes: tuple[str, ...] = ()):
+        super().__init__(convert_charrefs=True)
+        self._open: list[tuple[str, dict]] = []
+        self._links: list[dict] = []
+        self._cells: dict[str, list[dict]] = {c: [] for c in classes}
+        self.feed(_CUT_TAG.sub("", html))
+        self.close()
+        self.links = [(x["href"], "".join(x["text"]).strip()) for x in self._links if x["closed"]]
+        self.cells = {c: ["".join(x["text"]).strip() for x in found] for c, found in self._cells.items()}
+
+    def _end(self, tags: tuple[str, ...], closed: bool) -> None:
+        """Leave the innermost open element of these kinds; one outside the current table is out of reach."""
+        for at in range(len(self._open) - 1, -1, -1):
+            tag, element = self._open[at]
+            if tag in tags:
+                element["closed"] = closed
+                del self._open[at:]
+                return
+            if tag == "table":
+                return
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _NO_CONTENT:
+            return
+        if tag in _ENDS:
+            self._end(_ENDS[tag], closed=False)
+        given = dict(reversed(attrs))  # the first of repeated attributes counts
+        element = {"text": [], "closed": False}
+        if tag == "a" and [t for t, _ in self._open[-2:]] == ["td", "div"]:
+            element["href"] = (given["href"] or "") if "href" in given else None
+            self._links.append(element)
+        if tag == "td":
+            for name in (given.get("class") or "").split():
+                if name in self._cells:
+                    self._cells[name].append(element)
+        self._open.append((tag, element))
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)  # in HTML the slash of '<a/>' has no meaning
+
+    def handle_endtag(self, tag: str) -> None:
+        self._end((tag,), closed=True)
+
+    def handle_data(self, data: str) -> None:
+        for _, element in self._open:
+            element["text"].append(data)

@@ -14,10 +14,11 @@ the uid string that Spark may broadcast or shuffle as sizes say.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.html import decode_entities, element_text
+from accesslens.functions.html import ListingPage
 from accesslens.functions.text import query_params
 
 POST_KEYS = ["uid", "postnum", "postname"]
@@ -94,21 +95,7 @@ def post_hits(labelled: DataFrame, posts: DataFrame, match: str = "substring") -
 
 # ---------------------------------------------------------------- catalogue
 
-# A title link: an <a> directly inside a <div> directly inside a <td>,
-# counted only with its closing tag.
-_TITLE_LINK = (r"(?is)<td\b[^>]*>\s*<div\b[^>]*>\s*<a\b([^>]*)>"
-               r"((?:(?!</a\s*>|<a\b).)*)</a\s*>")
-_HREF = r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
-
-
-def _cells(cls: str) -> str:
-    """td cells carrying class ``cls`` and their inner markup."""
-    return (r"(?is)<td\b[^>]*\bclass\s*=\s*\"(?:[^\"]*\s)?" + cls
-            + r"(?:\s[^\"]*)?\"[^>]*>((?:(?!</td\s*>|<td\b|</tr\s*>).)*)")
-
-
-UID_CELL = _cells("kboard-list-uid")
-VIEW_CELL = _cells("kboard-list-view")
+NUMBER_CELL, VIEW_CELL = "kboard-list-uid", "kboard-list-view"
 
 
 def link_uid(href: Column) -> Column:
@@ -117,34 +104,28 @@ def link_uid(href: Column) -> Column:
     return F.when(piece.contains("="), F.get(F.split(piece, "="), 1))
 
 
-def _page_links(pages: DataFrame, with_cells: bool) -> DataFrame:
-    """Explode each page's title links, keeping the page's cells alongside.
+LISTED = "array<struct<href:string,postname:string,postnum:string,views:string>>"
 
-    Links and cells come from one projection of the page, so a page is
-    scanned once and no join is needed to pair them.
-    """
-    attrs = F.regexp_extract_all("html", F.lit(_TITLE_LINK), 1)
-    texts = F.regexp_extract_all("html", F.lit(_TITLE_LINK), 2)
-    cols = [F.col("page_id"), F.arrays_zip(attrs.alias("attrs"), texts.alias("text")).alias("links")]
-    if with_cells:
-        cols += [F.regexp_extract_all("html", F.lit(UID_CELL), 1).alias("_num_cells"),
-                 F.regexp_extract_all("html", F.lit(VIEW_CELL), 1).alias("_view_cells")]
-    keep = [c for c in ("_num_cells", "_view_cells") if with_cells]
-    exploded = pages.select(*cols).select(
-        "page_id", *keep, F.posexplode("links").alias("position", "link"))
-    attr = F.col("link.attrs")
-    raw_href = F.coalesce(*[F.when(F.regexp_extract(attr, _HREF, i) != F.lit(""),
-                                   F.regexp_extract(attr, _HREF, i)) for i in (1, 2, 3)])
-    href = decode_entities(raw_href)
-    return exploded.select(
-        "page_id", F.col("position").cast("int").alias("position"), *keep,
-        href.alias("href"), link_uid(href).alias("uid"),
-        element_text(F.col("link.text")).alias("postname"))
+
+def _listed(pages: pd.Series) -> pd.Series:
+    """Title links of each page, in order, with the number and view cells of their rows."""
+    def rows(html: str | None) -> list[dict]:
+        page = ListingPage(html or "", (NUMBER_CELL, VIEW_CELL))
+        numbers, views = ([*page.cells[c][1:], *[None] * len(page.links)] for c in (NUMBER_CELL, VIEW_CELL))
+        return [{"href": href, "postname": text, "postnum": number, "views": seen}
+                for (href, text), number, seen in zip(page.links, numbers, views)]
+    return pages.map(rows)
+
+
+def _page_links(pages: DataFrame) -> DataFrame:
+    links = pages.select("page_id", F.posexplode(F.pandas_udf(_listed, LISTED)("html")).alias("position", "link"))
+    return links.select("page_id", F.col("position").cast("int").alias("position"), "link.*",
+                        link_uid(F.col("link.href")).alias("uid"))
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per title link per page: page_id, position, href, uid, link text."""
-    return _page_links(pages, with_cells=False)
+    return _page_links(pages).select("page_id", "position", "href", "uid", "postname")
 
 
 def extract_posts(pages: DataFrame) -> DataFrame:
@@ -153,13 +134,7 @@ def extract_posts(pages: DataFrame) -> DataFrame:
     The first cell of each kind is the header.  A missing paired cell gives
     NULL for that field instead of failing the page.
     """
-    links = _page_links(pages, with_cells=True)
-    pos = F.col("position") + 1
-    return links.select(
-        "page_id", "position", "uid",
-        element_text(F.get(F.col("_num_cells"), pos)).alias("postnum"),
-        "postname",
-        element_text(F.get(F.col("_view_cells"), pos)).alias("views"))
+    return _page_links(pages).select("page_id", "position", "uid", "postnum", "postname", "views")
 
 
 def catalogue_conflicts(posts: DataFrame) -> DataFrame:

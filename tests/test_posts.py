@@ -76,6 +76,16 @@ def test_link_uid_piece(spark):
     assert r.href == "/?pageid=1&page_id=33&mod=document&uid=7" and r.uid == "document"
 
 
+def test_links_are_found_by_structure(spark):
+    page = ("""<table><tr><td class='kboard-list-uid'>no</td></tr><tr><td class='x kboard-list-uid'>5<td>text"""
+            """<div>New: <b>!</b><a data-href="/no" href="/?a&amp;b&amp;uid=5">One &hellip;</a> <a href="">Two &copy;</a></div></td>"""
+            """<td><div><p><a href="/deep">not direct</a></p></div></td><td><div><a href="/open">never closed""")
+    pages = spark.createDataFrame([(1, "u", page), (2, "u", None)], "page_id long, url string, html string")
+    assert [(r.href, r.uid, r.postname) for r in extract_links(pages).orderBy("position").collect()] == [
+        ("/?a&b&uid=5", "5", "One \u2026"), ("", None, "Two \u00a9")]
+    assert [r.postnum for r in extract_posts(pages).orderBy("position").collect()] == ["5", None]
+
+
 class _Reference(HTMLParser):
     """A plain DOM walk over the listing markup, for comparison."""
 
