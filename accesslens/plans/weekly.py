@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.timeparse import event_time
@@ -20,7 +20,7 @@ from accesslens.operators import posts as P
 from accesslens.operators import reports as R
 from accesslens.operators.enrich import with_os
 from accesslens.operators.geo import with_geo
-from accesslens.schemas import POSTS, REPORT_ROWS
+from accesslens.schemas import REPORT_ROWS
 from accesslens.sources import reports as RS
 from accesslens.sources.events import write_events
 from accesslens.sources.posts import read_posts, write_posts
@@ -37,13 +37,14 @@ def ingest_events(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     The result carries both the ingest columns and the event-store columns
     the analysis reads (``geoip`` struct, time text, agent, OS, request), so
     the analysis can run on what the ingest stored.  Works on batch and
-    streaming inputs alike (the geo table joins as a static side).
+    streaming inputs alike (the geo table joins as a static side).  Lines of
+    text files have no ``line_id``; they keep their ``message`` instead.
     """
     selected = PA.select_log_files(lines)
     parsed = PA.parse_access_log(selected)
     located = with_os(with_geo(parsed, ranges, ip="clientip", target="geoip"))
     return located.select(
-        "line_id", "file_path", "parse_ok", "clientip", "ident", "auth",
+        "line_id" if "line_id" in lines.columns else "message", "file_path", "parse_ok", "clientip", "ident", "auth",
         F.col("raw_time").alias("timestamp"), event_time("raw_time").alias("event_time"),
         "verb", "request", "httpversion", "rawrequest", "response", "bytes", "referrer", "user_agent",
         "geoip", F.col("geoip.country_code2").alias("country_code"),
@@ -154,7 +155,3 @@ def publish(reports: dict[str, DataFrame], root: str, run_date: dt.date) -> Data
     RS.publish_reports(reports, root, run_date)
     spark = next(iter(reports.values())).sparkSession
     return RS.read_reports(spark, root, run_date, list(reports))
-
-
-def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(POSTS).json(path)

@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 
+from accesslens.plans.weekly import ingest_events
 from accesslens.schemas import LOG_LINES
+from accesslens.sources.logs import read_log_lines
 from accesslens.streaming import ingest as SI
 from accesslens.streaming import live as SL
 from tests.fixtures import LINES, geo_ranges
@@ -52,3 +54,19 @@ def test_dedup_keeps_least_line_id_across_drains(spark, scratch_dir):
     assert drain() == [("/l/access.log", 5), ("/l/other.log", 9)]
     land(spark, landing, "b", [(2, "/l/access.log", 3, "x", t), (7, "/l/access.log", 8, "x", t)])
     assert drain() == [("/l/access.log", 2), ("/l/other.log", 9)]
+
+
+def test_text_files_in_batch_and_as_a_stream(spark, scratch_dir):
+    logs = os.path.join(scratch_dir, "logs", "web1")
+    os.makedirs(logs)
+    # Made up for the test: the third file is no real archive and must never be opened.
+    for name, lines in (("access.log", LINES[:3]), ("access.log.1", [*LINES[3:6], ""]), ("access.log.2.gz", ["not zipped"])):
+        with open(os.path.join(logs, name), "w", encoding="utf-8") as out:
+            out.writelines(line + "\n" for line in lines)
+    ranges = geo_ranges(spark)
+    batch = ingest_events(read_log_lines(spark, scratch_dir + "/logs"), ranges)
+    store = os.path.join(scratch_dir, "events")
+    SI.ingest_available(SI.stream_events(read_log_lines(spark, scratch_dir + "/logs", stream=True), ranges), store,
+                        os.path.join(scratch_dir, "progress"))
+    rows = sorted(map(repr, batch.collect()))
+    assert len(rows) == 7 and rows == sorted(map(repr, spark.read.parquet(store).select(batch.columns).collect()))
