@@ -1,10 +1,11 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by how often they occur.  Each of ``samples``
-draws picks one word and a level of its weight from gamma and uniform variables
-that depend only on the word and the draw.  Two texts agree in a draw with a
-probability equal to their generalised Jaccard similarity: the sum of the lesser
-weights over the sum of the greater ones.  All of it is column arithmetic.
+A text is a set of words weighted by how often they occur.  As these weights are
+whole numbers, a word that occurs n times stands for n elements: the word at the
+levels 1 to n.  Each of ``samples`` draws ranks all elements by a hash and picks
+the least.  Two texts agree in a draw with a probability equal to their
+generalised Jaccard similarity: the sum of the lesser weights over the sum of the
+greater ones.  All of it is column arithmetic.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.tables import KEY, texts
-from accesslens.session import new_run_dir, store
 
-SAMPLES = 16
+#: The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), that is 0.044.
+SAMPLES = 128
+PART = 16
 _BREAK = r"[ \t\n\x0B\f\r]+"
 
 
@@ -25,23 +27,13 @@ def words_of(text: Column) -> Column:
     return F.when(inner != "", F.split(inner, _BREAK))
 
 
-def draw(word: Column, log_count: Column, k: int) -> Column:
-    """The value by which draw ``k`` ranks a word; the least one is picked.
+def draw(element: Column, k: int) -> Column:
+    """The 32 bits by which draw ``k`` of a part ranks an element; the least one is picked and identifies it.
 
-    The value also identifies the word and the level of its weight.  It is built
-    from two gamma variables of shape 2 and a uniform one, all read off hashes of
-    the word and ``k``.
+    Two draws share a hash and take one half of it each.
     """
-    first, second = F.xxhash64(word, F.lit(2 * k)), F.xxhash64(word, F.lit(2 * k + 1))
-
-    def uniform(bits: Column, shift: int, width: int) -> Column:
-        part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
-        return (part + F.lit(0.5)) * F.lit(2.0 ** -width)
-
-    rate = -F.ln(uniform(first, 0, 21) * uniform(first, 21, 21))
-    height = F.ln(-F.ln(uniform(second, 0, 32) * uniform(second, 32, 32)))
-    offset = uniform(first, 42, 22)
-    return height - rate * (F.floor(log_count / rate + offset) - offset + 1)
+    bits = F.xxhash64(F.lit(k // 2), element)
+    return F.shiftrightunsigned(bits, 32) if k % 2 else bits.bitwiseAND(F.lit(0xFFFFFFFF))
 
 
 def fingerprints(rows: DataFrame, samples: int = SAMPLES) -> DataFrame:
@@ -59,9 +51,14 @@ def fingerprints(rows: DataFrame, samples: int = SAMPLES) -> DataFrame:
     counted = starts.select(*keys, F.explode_outer(F.transform("starts", lambda s, i: F.struct(
         F.get("words", s).alias("word"),
         (F.coalesce(F.get("starts", i + 1), F.size("words")) - s).alias("count")))).alias("w"))
-    drawn = counted.select(*keys, F.col("w.word").alias("word"), F.ln("w.count").alias("log_count"))
-    least = drawn.groupBy(*keys).agg(*[F.min(draw(F.col("word"), F.col("log_count"), k)).alias(f"d{k}") for k in range(samples)])
-    return least.select(*keys, F.array(*[F.xxhash64(f"d{k}").bitwiseAND(F.lit(0xFFFFFFFF)) for k in range(samples)]).alias("draws"))
+    levels = counted.select(*keys, "w.word", F.explode_outer(F.sequence(F.lit(1), F.col("w.count"))).alias("level"))
+    # Parts of a few draws each: the JVM leaves the code of a long list of aggregates uncompiled.
+    parts = levels.select(*keys, "word", "level", F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // PART))).alias("part"))
+    elements = parts.select(*keys, "part", F.xxhash64("part", "word", "level").alias("element"))
+    least = elements.groupBy(*keys, "part").agg(*[F.min(draw(F.col("element"), k)).alias(f"d{k}") for k in range(PART)])
+    drawn = least.select(*keys, F.struct("part", F.array(*[f"d{k}" for k in range(PART)]).alias("draws")).alias("part"))
+    whole = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    return whole.select(*keys, F.slice(F.flatten("parts.draws"), 1, samples).alias("draws"))
 
 
 def text_form(draws: Column) -> Column:
@@ -74,15 +71,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.size(a)
 
 
-def with_next(rows: DataFrame, per_range: int = 2000, most_ranges: int = 4096) -> DataFrame:
-    """Each row with the ``doc_id``, ``digest`` and ``text`` of the next one in that order; the last is followed by the first.
+def in_ranges(rows: DataFrame, per_range: int = 500, most_ranges: int = 4096) -> DataFrame:
+    """The rows with their ``range`` of ``doc_id``, and ``guest``: 0, or 1 for a copy that ends the range before.
 
-    Documents are cut into ranges of ``doc_id`` by approximate quantiles.  Each
-    range ends with a guest: the first document of the next range.
+    Documents are cut into ranges by approximate quantiles.  The guests are the
+    first documents of the next range, and of the first one after the last, so
+    that every document has its successor in its own range.
     """
     n = rows.count()
     if not n:
-        return rows.select("*", *[F.col(c).alias(f"next_{c}") for c in (*KEY, "text")])
+        return rows.select("*", F.lit(0).alias("range"), F.lit(0).alias("guest"))
     ranges = max(1, min(most_ranges, n // per_range))
     shares = [i / ranges for i in range(1, ranges)]
     found = rows.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares or [0.5], 10 * most_ranges)).first()
@@ -90,34 +88,35 @@ def with_next(rows: DataFrame, per_range: int = 2000, most_ranges: int = 4096) -
     place = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("doc_id"))) - 1
     guest = F.when(F.col("doc_id").isin(bounds), F.array(F.struct(
         F.pmod(F.col("place") - 1, F.lit(len(bounds))).alias("range"), F.lit(1).alias("guest"))))
-    placed = rows.withColumn("place", place).select(*rows.columns, F.inline(F.concat(
+    return rows.withColumn("place", place).select(*rows.columns, F.inline(F.concat(
         F.array(F.struct(F.col("place").alias("range"), F.lit(0).alias("guest"))),
         F.coalesce(guest, F.array().cast("array<struct<range: int, guest: int>>")))))
-    order = Window.partitionBy("range").orderBy("guest", *KEY)
-    return (placed.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in (*KEY, "text")])
-            .filter("guest = 0").drop("range", "guest"))
 
 
 def edited_likeness(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness.
 
     In the copy, the second half of the text is replaced by as many characters
-    from the start of the next document.  Per document: ``n_chars``,
-    ``edited_sha256``, ``draws``, ``edited_draws``, ``near_edited`` and ``near_next``,
-    the likeness to the next document.
+    from the start of the next document; the last is followed by the first.  Per
+    document: ``n_chars``, ``edited_sha256``, ``draws``, ``edited_draws``,
+    ``near_edited`` and ``near_next``, the likeness to the next document.
+
+    Texts are dealt out once, by range; all later steps stay within the ranges.
     """
-    folder = new_run_dir(docs.sparkSession, "fingerprints")
+    order = Window.partitionBy("range").orderBy("guest", *KEY)
+    placed = in_ranges(texts(docs)).select("*", F.row_number().over(order).alias("number"), F.lead("text").over(order).alias("next_text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
-    both = (with_next(texts(docs)).withColumn("n_chars", F.length("text")).withColumn("edited", edited)
-            .select(*KEY, "next_doc_id", "next_digest", F.col("n_chars").cast("long").alias("n_chars"), F.inline(F.array(
-                F.struct(F.lit(None).cast("string").alias("sha256"), F.col("text").alias("text")),
-                F.struct(F.sha2(F.col("edited").cast("binary"), 256).alias("sha256"), F.col("edited").alias("text"))))))
-    found = store(fingerprints(both, samples), folder, "draws")
-    own = found.filter("sha256 IS NULL").select(*KEY, "draws").dropDuplicates(KEY)
-    after = own.select(F.col("doc_id").alias("next_doc_id"), F.col("digest").alias("next_digest"), F.col("draws").alias("next_draws"))
-    return (found.filter("sha256 IS NOT NULL").withColumnsRenamed({"draws": "edited_draws", "sha256": "edited_sha256"})
-            .join(own, KEY).join(after, ["next_doc_id", "next_digest"])
-            .withColumn("near_edited", likeness(F.col("draws"), F.col("edited_draws")))
-            .withColumn("near_next", likeness(F.col("draws"), F.col("next_draws")))
-            .drop("next_doc_id", "next_digest", "next_draws"))
+    both = (placed.withColumn("n_chars", F.length("text")).withColumn("edited", edited)
+            .select("range", "number", "guest", *KEY, F.col("n_chars").cast("long").alias("n_chars"), F.inline(F.array(
+                F.struct(F.lit(None).cast("string").alias("sha256"), F.lit(0).alias("copy"), F.col("text").alias("text")),
+                F.struct(F.sha2(F.col("edited").cast("binary"), 256).alias("sha256"), F.lit(1).alias("copy"), F.col("edited").alias("text"))))))
+    # Each document is followed by its edited copy, and that by the next document.
+    line = Window.partitionBy("range").orderBy("number", "copy")
+    return (fingerprints(both, samples)
+            .select("*", F.lead("sha256").over(line).alias("edited_sha256"), F.lead("draws").over(line).alias("edited_draws"),
+                    F.lead("draws", 2).over(line).alias("next_draws"))
+            .filter("guest = 0 AND copy = 0")
+            .select(*KEY, "n_chars", "edited_sha256", "draws", "edited_draws",
+                    likeness(F.col("draws"), F.col("edited_draws")).alias("near_edited"),
+                    likeness(F.col("draws"), F.col("next_draws")).alias("near_next")))

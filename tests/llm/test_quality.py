@@ -105,7 +105,7 @@ def test_likeness_estimates_weighted_jaccard(spark):
     base = prose(rng, 40).split()
     texts = [" ".join(rng.choice(base) for _ in range(120)) for _ in range(30)]
     rows = [(i, t, "a", None, None, None) for i, t in enumerate(texts)]
-    found = {r.doc_id: r for r in fingerprints.edited_likeness(documents(spark, rows), samples=128).collect()}
+    found = {r.doc_id: r for r in fingerprints.edited_likeness(documents(spark, rows)).collect()}
     errors = []
     for i, text in enumerate(texts):
         after, half = texts[(i + 1) % 30], len(text) // 2
