@@ -22,6 +22,8 @@ def perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     ``trained`` lists the ``begin`` and ``end`` (exclusive) of the characters of
     ``text`` that count in training.  A dialogue longer than ``turns_per_part``
     turn numbers comes in consecutive parts, so no task holds an endless one.
+    Each part begins with the dialogue's opening instructions: those up to the
+    turn in which a participant first speaks.
 
     A message that was delivered twice is rendered once.  Messages with the same
     turn number follow by speaker and text.  A NULL speaker is named
@@ -40,7 +42,11 @@ def perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     parts = (message.distinct()
              .groupBy("conv_id", "conv", "own", F.floor(F.col("turn") / turns_per_part).alias("part"))
              .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said")))
-    viewed = parts.join(speakers, ["conv", "own"])
+    first = message.filter(F.col("role") != SYSTEM).groupBy("conv", "own").agg(F.min("turn").alias("first_turn"))
+    opening = (message.filter(F.col("role") == SYSTEM).join(first, ["conv", "own"]).filter("turn <= first_turn")
+               .groupBy("conv", "own").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("opening")))
+    told = F.expr(f"IF(opening IS NULL, said, concat(filter(opening, m -> m.turn < part * {turns_per_part}), said))")
+    viewed = parts.join(opening, ["conv", "own"], "left").withColumn("said", told).drop("opening").join(speakers, ["conv", "own"])
     pieces = F.expr(f"""transform(said, m -> named_struct(
         'head', concat('<|im_start|>', CASE WHEN m.role = speaker THEN 'assistant'
                                             WHEN m.role = '{SYSTEM}' THEN 'system'

@@ -162,3 +162,17 @@ def test_long_dialogue_comes_in_parts(spark):
     parts = chat.perspectives(turns).collect()
     assert sorted((r.speaker, r.part) for r in parts) == [(s, p) for s in ("ann", "bob") for p in range(3)]
     assert sum(len(r.trained) for r in parts) == pytest.approx(600)
+
+
+def test_every_part_has_the_opening_instructions(spark):
+    # Chat turns made up for the test.
+    turns = spark.range(600).selectExpr(
+        "7L AS conv_id", "id AS turn", "CASE WHEN id IN (0, 1, 300) THEN 'system' WHEN id % 2 = 0 THEN 'ann' ELSE 'bob' END AS role",
+        "concat('t', id) AS text")
+    parts = chat.perspectives(turns).collect()
+    assert len(parts) == 6
+    for r in parts:
+        assert r.text.startswith("<|im_start|>system\nt0<|im_end|>\n<|im_start|>system\nt1<|im_end|>\n<|im_start|>")
+        assert r.text.count("<|im_start|>system") == (3 if r.part == 1 else 2)
+        own = [i for i in range(256 * r.part, min(600, 256 * (r.part + 1))) if i not in (0, 1, 300) and i % 2 == (r.speaker == "bob")]
+        assert [r.text[s.begin:s.end] for s in r.trained] == [f"t{i}<|im_end|>" for i in own]
