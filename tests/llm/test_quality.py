@@ -176,3 +176,10 @@ def test_every_part_has_the_opening_instructions(spark):
         assert r.text.count("<|im_start|>system") == (3 if r.part == 1 else 2)
         own = [i for i in range(256 * r.part, min(600, 256 * (r.part + 1))) if i not in (0, 1, 300) and i % 2 == (r.speaker == "bob")]
         assert [r.text[s.begin:s.end] for s in r.trained] == [f"t{i}<|im_end|>" for i in own]
+
+
+def test_equal_rows_all_have_fingerprints(spark):
+    rows = [(1, "one two three", "a", None, None, None)] * 3 + [(None, "four", "a", None, None, None)] * 4 + [(2, "five", "a", None, None, None)]
+    found = fingerprints.edited_likeness(documents(spark, rows)).collect()
+    assert Counter(r.doc_id for r in found) == {1: 3, NO_ID: 4, 2: 1}
+    assert sorted(r.near_next for r in found if r.doc_id == 1) == [0, 1, 1]
