@@ -1,6 +1,7 @@
 """Column-expression builders.
 
-Everything here returns a ``pyspark.sql.Column`` built from built-in
-functions, so it runs inside whole-stage codegen and never calls Python
-per row.
+Almost everything here returns a ``pyspark.sql.Column`` built from built-in
+functions, which runs inside whole-stage codegen.  Two modules hold plain Python
+for what Spark has no function for: ``html`` reads listing pages, and ``ipv6``
+reads addresses, once per distinct one.
 """

@@ -4,6 +4,10 @@ Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1%
 relative standard deviation; quantiles use Greenwald-Khanna
 (``percentile_approx``) with rank error 1/10,000 of the group.  Both are
 mergeable sketches, so they aggregate map-side and never gather a group.
+
+Readers per post are kept as sketches that can be stored and merged later, so
+the readers of a year follow from its weeks without reading any request again.
+They hold few readers exactly and in little room, as most posts have few.
 """
 
 from __future__ import annotations
@@ -13,9 +17,13 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.text import request_path
 from accesslens.functions.timeparse import event_time, local_date
+from accesslens.operators.posts import POST_KEYS
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+#: A sketch has 2**12 registers at most: 1.6% relative standard deviation.
+READER_SKETCH_BITS = 12
+PATH_BUCKETS = 1 << 16
 
 
 def approx_distinct_clients(events: DataFrame) -> DataFrame:
@@ -39,21 +47,34 @@ def approx_distinct_agents_by_day(events: DataFrame, offset: str = "+09:00") ->
             .agg(F.approx_count_distinct("user_agent", DISTINCT_RSD).cast("double").alias("agents")))
 
 
-def approx_post_readers(hits: DataFrame) -> DataFrame:
-    return (hits.groupBy("uid", "postnum", "postname")
-            .agg(F.approx_count_distinct("geoip.ip", DISTINCT_RSD).cast("double").alias("readers")))
+def reader_sketches(hits: DataFrame) -> DataFrame:
+    """A mergeable sketch of each post's distinct client addresses."""
+    return hits.groupBy(*POST_KEYS).agg(F.hll_sketch_agg("geoip.ip", F.lit(READER_SKETCH_BITS)).alias("sketch"))
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per post from those of several periods; a reader in more than one counts once."""
+    return sketches.groupBy(*POST_KEYS).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def readers_estimated(sketches: DataFrame) -> DataFrame:
+    """The estimated number of readers behind each sketch."""
+    return sketches.select(*POST_KEYS, F.greatest(F.hll_sketch_estimate("sketch"), F.lit(1)).cast("double").alias("readers"))
 
 
 def heavy_paths(events: DataFrame, support: float = 0.01) -> DataFrame:
-    """Paths holding more than ``support`` of all requests.
+    """Paths holding more than ``support`` of all requests, with their exact counts.
 
-    Counts are exact (a partial-aggregated count per path, so error 0, well
-    inside the allowed 0.1%); the cut is at three quarters of the support,
-    which keeps every path above it and none below half of it.  The total
-    is one scalar aggregate.
+    Most paths are rare, and counting each would shuffle them all.  So requests are
+    first counted in ``PATH_BUCKETS`` buckets of hashed paths.  A frequent path makes
+    its bucket heavy, and fewer than two buckets per ``support`` can be; only paths
+    in these are then counted one by one.  The cut is at three quarters of the
+    support, which keeps every path above it and none below half of it.
     """
-    requests = events.filter(F.col("request").isNotNull())
-    total = requests.count()
-    counts = requests.groupBy(request_path("request").alias("path")).agg(F.count(F.lit(1)).alias("hits"))
-    return (counts.filter(F.col("hits") > F.lit(0.75 * support * total))
-            .select("path", F.col("hits").cast("double").alias("hits")))
+    paths = events.filter(F.col("request").isNotNull()).select(request_path("request").alias("path"))
+    bucket = F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS))
+    buckets = paths.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("hits")).collect()
+    least = 0.75 * support * sum(b.hits for b in buckets)
+    heavy = [b.bucket for b in buckets if b.hits > least]
+    counts = paths.filter(bucket.isin(heavy)).groupBy("path").agg(F.count(F.lit(1)).alias("hits"))
+    return counts.filter(F.col("hits") > least).select("path", F.col("hits").cast("double").alias("hits"))

@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.operators import blocklist as B
 from accesslens.operators import classify as C
 from accesslens.operators import clients as CL
 from accesslens.operators import enrich as E
@@ -22,12 +23,14 @@ from accesslens.operators import graph as GR
 from accesslens.operators import models as M
 from accesslens.operators import parse as PA
 from accesslens.operators import posts as P
+from accesslens.operators import reading as RD
 from accesslens.operators import reports as R
 from accesslens.operators import sketches as S
 from accesslens.plans import inputs as I
 from accesslens.plans import weekly as W
-from accesslens.plans.rundate import run_date
-from accesslens.session import new_run_dir, shared_dir
+from accesslens.plans.rundate import arrival_date, run_date
+from accesslens.session import new_run_dir, shared_dir, store
+from accesslens.sources import history as H
 from accesslens.sources import logs as LG
 from accesslens.sources import reports as RS
 from accesslens.sources import tables
@@ -246,7 +249,8 @@ def approx_heavy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_post_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.approx_post_readers(I.post_hits(spark, tables_dir))
+    sketches = S.reader_sketches(I.post_hits(spark, tables_dir))
+    return S.readers_estimated(store(sketches, new_run_dir(spark, "post-readers"), "sketches"))
 
 
 def status_class_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,6 +276,23 @@ def attack_breakthroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.attack_breakthroughs(C.hack_traffic(C.located(tables.access_events(spark, tables_dir)), I.rules(spark, tables_dir)))
 
 
+def attack_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest address blocks that hold exactly the harmful bots' addresses."""
+    return B.attack_blocklist(tables.access_events(spark, tables_dir), I.rules(spark, tables_dir))
+
+
+def related_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five posts per post that the same people read."""
+    reads = RD.posts_read(I.matched(spark, tables_dir, "exact"), I.requests(spark, tables_dir), I.rules(spark, tables_dir))
+    return RD.related_posts(store(reads, new_run_dir(spark, "related-posts"), "reads"))
+
+
+def reading_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often people went from one post straight to another within a visit."""
+    return RD.reading_flow(RD.readings(tables.access_events(spark, tables_dir), tables.board_posts(spark, tables_dir),
+                                       I.rules(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ raw lines
 
 def select_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +412,15 @@ def replayed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.replayed_documents(spark.read.parquet(f"{folder}/events"))
 
 
+def event_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge last week's and this week's event store into one history, each request once."""
+    folder = new_run_dir(spark, "history")
+    for name in ("prior_access_events", "access_events"):
+        week = tables.read_table(spark, tables_dir, name)
+        history = H.merge_week(week, f"{folder}/events", arrival_date(week, "ingested_at"), f"{folder}/merge-{name}")
+    return history.select("doc_id", "run_date", "event_day", "copies")
+
+
 def weekly_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lines and listing pages to a published snapshot, every stage chained.
 

@@ -59,7 +59,7 @@ def weekly_log_ingest(lines: DataFrame, ranges: DataFrame, target: str, run_date
     """
     events = ingest_events(lines, ranges).withColumn("run_date", F.lit(run_date))
     write_events(events, target)
-    stored = lines.sparkSession.read.parquet(target)
+    stored = lines.sparkSession.read.schema(events.schema).parquet(target)
     return stored.filter(F.col("run_date") == F.lit(run_date))
 
 

@@ -116,6 +116,7 @@ INGESTED = T.StructType([
 
 TABLE_SCHEMAS = {
     "access_events": EVENTS,
+    "prior_access_events": EVENTS,
     "log_lines": LOG_LINES,
     "board_posts": POSTS,
     "listing_pages": LISTING_PAGES,

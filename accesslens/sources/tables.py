@@ -11,13 +11,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.schemas import TABLE_SCHEMAS
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The named table; known ones are read with their declared schema, others with the stored one."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def access_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,14 @@ costs.  Use the RocksDB state store provider for large states.
 
 Each drain writes only the keys its batches changed (update mode) to a
 changelog table, one folder per micro-batch; ``current`` reads the latest
-value per key.
+value per key.  ``compact`` writes these values as one table per call, from
+which ``current`` starts afterwards, so a read costs one row per key and the
+few batches since, however long the log has grown.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,10 +86,38 @@ def drain_updates(aggregated: DataFrame, changelog: str, checkpoint: str) -> Non
         raise query.exception()
 
 
+def _snapshots(changelog: str) -> str:
+    """Where compacted values lie: beside the batches, one folder ``upto=<last batch>`` per call."""
+    return f"{changelog}-compacted"
+
+
+def _last_snapshot(spark: SparkSession, changelog: str) -> int | None:
+    try:
+        found = spark.read.parquet(_snapshots(changelog))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return found.agg(F.max("upto")).first()[0]
+
+
 def current(spark: SparkSession, changelog: str, keys: list[str]) -> DataFrame:
     """The latest value of every key in a changelog."""
-    log = spark.read.parquet(changelog)
+    log, upto = spark.read.parquet(changelog), _last_snapshot(spark, changelog)
+    if upto is not None:
+        known = spark.read.schema(log.drop("batch_id").schema).parquet(f"{_snapshots(changelog)}/upto={upto}")
+        log = log.filter(F.col("batch_id") > upto).unionByName(known.withColumn("batch_id", F.lit(upto)))
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return (log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
             .select(*keys, *value_cols))
+
+
+def compact(spark: SparkSession, changelog: str, keys: list[str]) -> None:
+    """Store the latest value of every key, for :func:`current` to start from; call it between drains.
+
+    Earlier batches are no longer read afterwards and may be deleted by whoever owns the log.
+    """
+    last = spark.read.parquet(changelog).agg(F.max("batch_id")).first()[0]
+    if last is not None and last != _last_snapshot(spark, changelog):
+        current(spark, changelog, keys).write.mode("overwrite").parquet(f"{_snapshots(changelog)}/upto={last}")

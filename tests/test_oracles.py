@@ -3,13 +3,16 @@
 import pytest
 
 from accesslens.functions.timeparse import event_time_sql
+from accesslens.operators import blocklist as B
 from accesslens.operators import classify as C
 from accesslens.operators import clients as CL
 from accesslens.operators import enrich as E
 from accesslens.operators import geo as G
 from accesslens.operators import parse as PA
+from accesslens.operators import reading as RD
 from accesslens.operators import reports as R
 from accesslens.plans import jobs as J
+from accesslens.sources import history as H
 from tests import oracle
 from tests.conftest import scale_dir
 
@@ -66,6 +69,10 @@ CASES = [
     (J.traffic_map, R.TRAFFIC_MAP_SQL, False),
     (J.agent_drift, CL.AGENT_DRIFT_SQL, False),
     (J.attack_breakthroughs, CL.ATTACK_BREAKTHROUGHS_SQL, False),
+    (J.attack_blocklist, B.ATTACK_BLOCKLIST_SQL, False),
+    (J.related_posts, RD.RELATED_POSTS_SQL, False),
+    (J.reading_flow, RD.READING_FLOW_SQL, False),
+    (J.event_history_merge, H.EVENT_HISTORY_SQL, False),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

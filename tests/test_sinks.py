@@ -6,14 +6,16 @@ import os
 
 from pyspark.sql import functions as F
 
+from accesslens.operators.parse import late_lines, parse_access_log
 from accesslens.plans import jobs as J
 from accesslens.plans import weekly as W
-from accesslens.schemas import REPORT_ROWS
+from accesslens.plans.rundate import run_date
+from accesslens.schemas import LOG_LINES, REPORT_ROWS
 from accesslens.sources import logs as LG
 from accesslens.sources import reports as RS
 from accesslens.sources.posts import read_posts, write_posts
 from tests.conftest import scale_dir
-from tests.fixtures import posts
+from tests.fixtures import geo_ranges, posts
 
 
 def report(spark, hits):
@@ -50,7 +52,7 @@ def test_dashboard_order(spark, scratch_dir):
 
 
 def test_catalogue_json_is_utf8_and_replaced(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "urldata")
+    path = os.path.join(scratch_dir, "catalogue")
     write_posts(posts(spark), path)
     write_posts(posts(spark).limit(2), path)
     assert read_posts(spark, path).count() == 2
@@ -101,3 +103,12 @@ def test_an_empty_report_replaces_a_full_one(spark, scratch_dir):
         RS.publish_reports({"Hack": rows}, scratch_dir, day)
     assert RS.is_published(spark, scratch_dir, day, ["Hack"])
     assert RS.read_reports(spark, scratch_dir, day, ["Hack"]).count() == 0
+
+
+def test_a_delivery_without_lines(spark, scratch_dir):
+    """Nothing was delivered: no late lines, nothing stored, and no failure."""
+    lines = spark.createDataFrame([], LOG_LINES)
+    date = run_date(lines, "landed_at")
+    assert late_lines(parse_access_log(lines), date).collect() == []
+    stored = W.weekly_log_ingest(lines, geo_ranges(spark), os.path.join(scratch_dir, "events"), date)
+    assert stored.collect() == [] and "run_date" in stored.columns

@@ -56,6 +56,27 @@ def test_dedup_keeps_least_line_id_across_drains(spark, scratch_dir):
     assert drain() == [("/l/access.log", 2), ("/l/other.log", 9)]
 
 
+def test_compacted_counters_go_on(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+
+    def batch(number, rows):
+        spark.createDataFrame(rows, "country string, hits long").write.parquet(f"{log}/batch_id={number}")
+
+    def now():
+        return sorted(map(tuple, SL.current(spark, log, ["country"]).collect()))
+
+    batch(0, [("KR", 1), ("US", 5)])
+    batch(1, [("KR", 3)])
+    SL.compact(spark, log, ["country"])
+    assert now() == [("KR", 3), ("US", 5)]
+    SL.compact(spark, log, ["country"])
+    batch(2, [("US", 6), ("JP", 1)])
+    assert now() == [("JP", 1), ("KR", 3), ("US", 6)]
+    SL.compact(spark, log, ["country"])
+    assert now() == [("JP", 1), ("KR", 3), ("US", 6)]
+    assert spark.read.parquet(f"{log}-compacted/upto=2").count() == 3
+
+
 def test_text_files_in_batch_and_as_a_stream(spark, scratch_dir):
     logs = os.path.join(scratch_dir, "logs", "web1")
     os.makedirs(logs)
