@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm import (
-    chat, fingerprints, licenses, mixing, packing, passages, quality, rules, simhash, toxicity)
+    chat, collocations, fingerprints, licenses, mixing, packing, passages, quality, rules, search, secrets, simhash, toxicity)
 from accesslens.llm.tables import KEY, id_or_null, read
 from accesslens.llm.tokens import vocabulary
 from accesslens.session import new_run_dir, store
@@ -93,3 +93,22 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document; an empty list where there is none."""
     docs = read(spark, tables_dir, "documents")
     return licenses.by_document(docs, licenses.train(docs)).select(id_or_null(), "notices")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.ranked(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=20)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, with a digest of those in known forms."""
+    found = secrets.scan(read(spark, tables_dir, "documents"))
+    known = F.concat(*secrets.KNOWN)
+    return found.select(id_or_null(), *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in secrets.KNOWN],
+                        F.sha2(secrets.written(known), 256).alias("base_sha256"),
+                        secrets.written(F.concat(known, "random")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases per language whose two or three words most belong together."""
+    return collocations.collocations(read(spark, tables_dir, "documents"), longest=3, least=10, top=2000)
