@@ -21,7 +21,6 @@ each by itself.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,36 +39,45 @@ SLICE_BYTES = 1 << 22
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(_ENDS) + b" ")
-_BETWEEN = re.compile(rb"[ \n]*\n[ \n]*|  +")
 
 
 def plain_form(text: str) -> bytes:
     """Lower-case words with one space between, and one line per piece."""
-    line = _BETWEEN.sub(lambda m: b"\n" if b"\n" in m[0] else b" ", text.encode("utf-8").translate(_PLAIN))
+    line = text.encode("utf-8").translate(_PLAIN)
+    for many, one in ((b"  ", b" "), (b" \n", b"\n"), (b"\n ", b"\n"), (b"\n\n", b"\n")):
+        while many in line:
+            line = line.replace(many, one)
     return line.strip(b" \n")
 
 
+def _slices(batches: Iterator[pd.DataFrame], column: str) -> Iterator[pd.DataFrame]:
+    """Rows whose texts together have about ``SLICE_BYTES``."""
+    for batch in batches:
+        for _, pdf in batch.groupby((batch[column].str.len().cumsum() // SLICE_BYTES).to_numpy()):
+            yield pdf
+
+
 def _parsed(overlap: int):
     """Each text's chunks; ``shared`` is the number of words at the end that belong to the next chunk."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            langs, chunks, shared = [], [], []
-            for lang, text in zip(pdf["lang"], pdf["text"]):
-                data = plain_form(text)
-                starts, ends = word_bounds(data)
-                if not len(starts):
-                    continue
-                pairs = run_hashes(word_hashes(data, starts, ends), 2)
-                cuts = np.flatnonzero(pairs % np.uint64(CHUNK_WORDS) == 0)
-                cuts = cuts[(cuts > 0) & (cuts + overlap < len(starts))]
-                bounds = [0, *cuts.tolist(), len(starts)]
-                for a, b in zip(bounds, bounds[1:]):
-                    more = overlap if b < len(starts) else 0
-                    chunks.append(data[starts[a]:ends[b + more - 1]])
-                    shared.append(more)
-                langs += [lang] * (len(bounds) - 1)
-            if chunks:
-                yield pd.DataFrame({"lang": langs, "shared": shared, "chunk": chunks})
+        for pdf in _slices(batches, "text"):
+            forms = [plain_form(t) for t in pdf["text"]]
+            data = b"\n".join(forms)
+            starts, ends = word_bounds(data)
+            if not len(starts):
+                continue
+            # The words of each text, and the pairs of words before which a chunk begins.
+            texts = np.searchsorted(starts, np.cumsum([0] + [len(f) + 1 for f in forms]))
+            pairs = run_hashes(word_hashes(data, starts, ends), 2)
+            cuts = np.flatnonzero(pairs % np.uint64(CHUNK_WORDS) == 0)
+            of_text = np.searchsorted(texts, cuts, side="right") - 1
+            inside = (cuts > texts[of_text]) & (cuts + overlap < texts[of_text + 1])
+            first = np.unique(np.r_[texts[:-1][np.diff(texts) > 0], cuts[inside]])
+            last = np.r_[first[1:], len(starts)]
+            shared = np.where(np.isin(last, texts), 0, overlap)
+            langs = pdf["lang"].to_numpy()[np.searchsorted(texts, first, side="right") - 1]
+            spans = zip(starts[first].tolist(), ends[last + shared - 1].tolist())
+            yield pd.DataFrame({"lang": langs, "shared": shared, "chunk": [data[a:b] for a, b in spans]})
     return scan
 
 
@@ -94,9 +102,8 @@ def _phrase_hashes(words: np.ndarray, length: int) -> np.ndarray:
 def _counted(length: int, bitmap: np.ndarray | None):
     """Phrases of ``length`` words in distinct chunks, with their frequencies, summed within each slice."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            part = (batch["chunk"].str.len().cumsum() // SLICE_BYTES).to_numpy()
-            for (lang, _), pdf in batch.groupby([batch["lang"].to_numpy(), part]):
+        for piece in _slices(batches, "chunk"):
+            for lang, pdf in piece.groupby("lang"):
                 data = b"\n".join(pdf["chunk"])
                 starts, ends = word_bounds(data)
                 sizes = pdf["chunk"].str.len().to_numpy()
