@@ -211,7 +211,13 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     longer = (candidates.filter("length > 2").select("lang", F.explode(spans).alias("phrase"), "f")
               .groupBy("lang", "phrase").agg(F.max("f").alias("longer")))
     apart = weakest.join(longer, ["lang", "phrase"], "left").filter("longer IS NULL OR 100 * longer < 50 * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = (apart.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score").withColumn("rank", F.row_number().over(order).cast("long"))
-            .filter(F.col("rank") <= top))
+    listed = apart.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score", F.pmod(F.xxhash64("phrase"), F.lit(64)).alias("part"))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank.cast("long")).filter(F.col("rank") <= top)
+
+    # The best of each part of a language come first, so that no task orders a whole language.
+    best = first(first(listed, "lang", "part"), "lang")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

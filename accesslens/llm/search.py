@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.tables import id_or_null, texts
-from accesslens.llm.wordhash import word_bounds, word_hashes
+from accesslens.llm.wordhash import ranges, word_bounds, word_hashes
 from accesslens.session import new_run_dir, store
 
 QUERY_BLOCK = 1000
@@ -127,12 +127,12 @@ class ImpactLists:
         read, depth = begin, FIRST_DEPTH
         while True:
             upto = np.minimum(read + depth, end)
-            new = np.unique(self.list_doc[_ranges(read, upto)])
+            new = np.unique(self.list_doc[ranges(read, upto)])
             new = new[~met[new]]
             met[new] = True
             # Direct access: all impacts and positions of the new documents.
             sizes = self.first[new + 1] - self.first[new]
-            entries = _ranges(self.first[new], self.first[new + 1])
+            entries = ranges(self.first[new], self.first[new + 1])
             owner = np.repeat(np.arange(len(new)), sizes)
             values = np.zeros(len(new), dtype=np.int64)
             np.add.at(values, owner, self.impact[entries] * times[self.term[entries]])
@@ -154,12 +154,6 @@ class ImpactLists:
         return self.doc_id[docs[found]], scores[found]
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All whole numbers from each start up to its end."""
-    sizes = ends - starts
-    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-
-
 def _searched(queries: list[tuple[np.ndarray, np.ndarray]], weights: np.ndarray, documents: int, length: int, k: int):
     def search(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
         lists = ImpactLists(pdf, weights, documents, length)

@@ -87,3 +87,9 @@ def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
         values = np.minimum(values[:-step], values[step:])
         done += step
     return values
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to, not including, its end."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
