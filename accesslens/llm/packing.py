@@ -33,6 +33,8 @@ WINDOW = 4096
 END_ID = 2
 #: A shard is packed by one task; it holds about this many tokens.
 SHARD_TOKENS = 1 << 19
+#: Characters tokenised at once.
+SLICE_CHARS = 1 << 20
 #: Rows of queue positions, under 100 bytes each, up to which they go to every task.
 BROADCAST_ROWS = 200_000
 #: A queue that has earned fewer tokens than this waits for the next window.
@@ -50,8 +52,7 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFra
         end = np.array([end_id], dtype=tokenizer.dtype).tobytes()
         queued: dict[str | None, int] = {}
         for pdf in batches:
-            for i in range(0, len(pdf), 256):
-                part = pdf.iloc[i:i + 256]
+            for _, part in pdf.groupby((pdf["text"].str.len().cumsum() // SLICE_CHARS).to_numpy()):
                 ids = [x + end for x in tokenizer.encode(part["text"].tolist())]
                 counts, starts = [len(x) // tokenizer.width for x in ids], []
                 for source, n in zip(part["source"], counts):

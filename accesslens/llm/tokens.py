@@ -1,9 +1,10 @@
-"""Token ids of whole texts, by a tokenizer that drops white space.
+"""Token ids of whole texts, by a tokenizer that lower-cases and drops white space.
 
 Such a tokenizer gives a word the same ids wherever it stands, so each word is
-encoded once and looked up from then on.  Most words are letters, perhaps with
-one mark after them; their letters are encoded many at a time, lower-cased, and
-told apart by the vocabulary's word-end entries.
+encoded once and looked up from then on; which words are equal is told by their
+hashes, many texts at a time.  Most words are letters, perhaps with one mark after
+them.  The mark is looked up by itself, and letters are encoded many words at a time
+and told apart by the vocabulary's word-end entries.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-#: Words remembered by one Python worker; the memory is emptied when it is full.
-REMEMBERED = 700_000
-MARKS = ".,!?;:"
+from accesslens.llm.wordhash import ranges, word_bounds, word_hashes
+
+#: Words remembered by one Python worker, in two halves; when the newer is full, the older is forgotten.
+REMEMBERED = 600_000
+_MARK, _LOWER = (np.isin(np.arange(256), list(chars)) for chars in (b".,!?;:", b"abcdefghijklmnopqrstuvwxyz"))
 
 
 def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -43,57 +46,65 @@ class WordTokenizer:
         self.ends = np.zeros(max(words.values()) + 1, dtype=bool)
         if suffix:
             self.ends[[i for word, i in words.items() if word.endswith(suffix)]] = True
-        self.marks = dict(zip(MARKS, self._plain(list(MARKS))))
         self.known: dict[bytes, bytes] = {}
-        self.letters: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode("utf-8").split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.letters.clear()
-        known = self.known
-        new = {w for words in split for w in words if w not in known}
-        if new:
-            self._learn(new)
-        look = known.__getitem__
-        return [b"".join(map(look, words)) for words in split]
+        """Each text's ids; many texts at once are quicker, as each distinct word is looked up once."""
+        lower = [t.replace("Σ", "σ").lower() for t in texts]
+        # Lower-casing comes after normalising in the tokenizer, so it may come first only where nothing needs normalising.
+        normal = [is_normalized("NFC", t) and is_normalized("NFC", low) for t, low in zip(texts, lower)]
+        found = iter(self._encode_normal([low for low, ok in zip(lower, normal) if ok]))
+        return [next(found) if ok else self._plain([t])[0] for t, ok in zip(texts, normal)]
+
+    def _encode_normal(self, texts: list[str]) -> list[bytes]:
+        forms = [t.encode("utf-8") for t in texts]
+        data = b"\n".join(forms)
+        starts, ends = word_bounds(data)
+        letters = np.frombuffer(data, dtype=np.uint8)
+        apart = ends[(ends - starts > 1) & _MARK[letters[ends - 1]] & _LOWER[letters[ends - 2]]] - 1
+        starts, ends = np.sort(np.r_[starts, apart]), np.sort(np.r_[ends, apart])
+        _, first, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        ids = self._known([data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        upto = np.cumsum([0, *map(len, ids)])
+        every = np.frombuffer(b"".join(ids), dtype=self.dtype)[ranges(upto[word] // self.width, upto[word + 1] // self.width)].tobytes()
+        # Where each text's first word is, and how many bytes of ids come before it.
+        words = np.searchsorted(starts, np.cumsum([0, *(len(f) + 1 for f in forms)]))
+        before = np.r_[0, np.cumsum(upto[word + 1] - upto[word])][words].tolist()
+        return [every[a:b] for a, b in zip(before, before[1:])]
+
+    def _known(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words, looked up or learnt."""
+        if 2 * len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        new = [w for w in words if w not in known]
+        # Words still in use move to the newer half.
+        known.update({w: older[w] for w in new if w in older})
+        self._learn([w for w in new if w not in known])
+        return list(map(known.__getitem__, words))
 
     def _plain(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype=self.dtype).tobytes()
                 for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, new: set[bytes]) -> None:
-        parts, others = [], []
-        for raw in new:
-            word = raw.decode("utf-8")
-            stem, mark = (word[:-1], word[-1]) if word[-1] in MARKS else (word, "")
-            lower = stem.lower()
-            # Lower-casing must not depend on neighbours or add characters.
-            if stem.isalpha() and len(lower) == len(stem) and "Σ" not in stem:
-                parts.append((raw, lower, mark))
-            else:
-                others.append(raw)
-        stems = {stem for _, stem, _ in parts if stem not in self.letters}
-        self._learn_letters([s for s in stems if is_normalized("NFC", s)], self.merges)
-        self._learn_letters([s for s in stems if not is_normalized("NFC", s)], self.tokenizer)
-        for raw, stem, mark in parts:
-            self.known[raw] = self.letters[stem] + self.marks[mark] if mark else self.letters[stem]
-        self.known.update(zip(others, self._plain([w.decode("utf-8") for w in others])))
-
-    def _learn_letters(self, stems: list[str], tokenizer) -> None:
-        groups = [stems[i:i + 500] for i in range(0, len(stems), 500)]
-        encoded = tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
-        for group, one in zip(groups, encoded):
+    def _learn(self, new: list[bytes]) -> None:
+        words = b" ".join(new).decode("utf-8").split(" ") if new else []
+        self._learn_letters([w for w in words if w.isalpha()])
+        others = [w for w in words if not w.isalpha()]
+        self.known.update(zip([w.encode("utf-8") for w in others], self._plain(others)))
+
+    def _learn_letters(self, words: list[str]) -> None:
+        groups = [words[i:i + 500] for i in range(0, len(words), 500)]
+        joined = [" ".join(g) for g in groups]
+        for group, text, one in zip(groups, joined, self.merges.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(one.ids, dtype=self.dtype)
-            cuts = (np.flatnonzero(self.ends[ids]) + 1) * self.width
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * self.width).tolist()
             if len(cuts) == len(group):
-                data, start = ids.tobytes(), 0
-                for stem, cut in zip(group, cuts.tolist()):
-                    self.letters[stem] = data[start:cut]
-                    start = cut
+                data = ids.tobytes()
+                self.known.update(zip(text.encode("utf-8").split(b" "), [data[a:b] for a, b in zip([0, *cuts], cuts)]))
             else:
-                self.letters.update(zip(group, self._plain(group)))
+                self.known.update(zip(text.encode("utf-8").split(b" "), self._plain(group)))
 
 
 _made: dict[int, WordTokenizer] = {}
