@@ -8,11 +8,18 @@ every rendering and are nobody's point of view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
 UNNAMED = "unknown"
+#: A speaker's name as it is written: in one line, and without the marks of the chat format.
+NAME = r"regexp_replace(replace(m.role, '<|im_', '<| im_'), '\\s+', ' ')"
+
+
+def unmarked(text: Column) -> Column:
+    """The marks of the chat format are broken up where a message contains them."""
+    return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 
 
 def perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -33,9 +40,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """
     message = turns.select(
         "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
-        F.coalesce("role", F.lit(UNNAMED)).alias("role"),
-        # The marks of the chat format are broken up where a message contains them.
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"))
+        F.coalesce("role", F.lit(UNNAMED)).alias("role"), unmarked(F.coalesce("text", F.lit(""))).alias("text"))
     own = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(F.lit(0))
     message = message.withColumn("own", own).withColumn("conv", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
     speakers = message.filter(F.col("role") != SYSTEM).select("conv", "own", F.col("role").alias("speaker")).distinct()
@@ -50,7 +55,7 @@ def perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     pieces = F.expr(f"""transform(said, m -> named_struct(
         'head', concat('<|im_start|>', CASE WHEN m.role = speaker THEN 'assistant'
                                             WHEN m.role = '{SYSTEM}' THEN 'system'
-                                            ELSE concat('user name=', m.role) END, '\\n'),
+                                            ELSE concat('user name=', {NAME}) END, '\\n'),
         'body', concat(m.text, '<|im_end|>'), 'own', m.role = speaker))""")
     spans = F.expr("""aggregate(pieces,
         named_struct('at', 0, 'spans', CAST(array() AS array<struct<begin: int, end: int>>)),
