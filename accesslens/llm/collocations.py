@@ -35,7 +35,7 @@ from accesslens.session import new_run_dir, store
 CHUNK_WORDS = 48
 #: The bitmap of frequent phrases has 2**25 bits, 4 MB, at every size of the corpus.
 BITMAP_BITS = 25
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _ENDS + b"\t", bytes(range(97, 123)) + b"\n" * len(_ENDS) + b" ")
