@@ -1,23 +1,34 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by how often they occur.  As these weights are
-whole numbers, a word that occurs n times stands for n elements: the word at the
-levels 1 to n.  Each of ``samples`` draws ranks all elements by a hash and picks
-the least.  Two texts agree in a draw with a probability equal to their
-generalised Jaccard similarity: the sum of the lesser weights over the sum of the
-greater ones.  All of it is column arithmetic.
+A text is a set of words, each with a positive weight: how often it occurs.  In
+each of ``samples`` draws every word gets a step and an offset on the logarithmic
+scale of weights and a rank, all from a hash of the word.  Steps and ranks follow
+gamma distributions.  The weight is rounded down to the word's own grid of steps,
+and the word with the least rank for its rounded weight is picked.  Two texts agree
+in a draw with a probability equal to their generalised Jaccard similarity: the sum
+of the lesser weights over the sum of the greater ones.
+
+The draws of a text are made with numpy, a few hundred words at a time.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.tables import KEY, texts
+from accesslens.llm.wordhash import mix, word_bounds, word_hashes
 
 #: The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), that is 0.044.
 SAMPLES = 128
-PART = 16
+#: Words whose draws are made together.
+CHUNK = 256
+#: Exponential variables for 16 random bits; two of them make a gamma variable of shape 2.
+_EXPONENTIAL = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16))
+#: An odd factor between two uses of ``mix``; without it the first step of one undoes the last step of the other.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = r"[ \t\n\x0B\f\r]+"
 
 
@@ -27,38 +38,55 @@ def words_of(text: Column) -> Column:
     return F.when(inner != "", F.split(inner, _BREAK))
 
 
-def draw(element: Column, k: int) -> Column:
-    """The 32 bits by which draw ``k`` of a part ranks an element; the least one is picked and identifies it.
+def _scattered(h: np.ndarray) -> np.ndarray:
+    """64 bits that look independent even for related numbers."""
+    return mix(mix(h) * _SPREAD)
 
-    Two draws share a hash and take one half of it each.
+
+def _gamma(bits: np.ndarray) -> np.ndarray:
+    """Gamma variables of shape 2 from the lower 32 bits."""
+    return _EXPONENTIAL[bits & np.uint64(0xFFFF)] + _EXPONENTIAL[(bits >> np.uint64(16)) & np.uint64(0xFFFF)]
+
+
+def draws(words: np.ndarray, weights: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
+    """What each draw picks from a set, as 32-bit numbers; an empty set has zeros.
+
+    ``words`` are distinct 64-bit hashes, and ``weights`` may be any numbers above 0.
     """
-    bits = F.xxhash64(F.lit(k // 2), element)
-    return F.shiftrightunsigned(bits, 32) if k % 2 else bits.bitwiseAND(F.lit(0xFFFFFFFF))
+    seeds = _scattered(np.arange(1, samples + 1, dtype=np.uint64))
+    each = np.arange(samples)
+    least, picked = np.full(samples, np.inf), np.zeros(samples, dtype=np.uint64)
+    for i in range(0, len(words), CHUNK):
+        some = words[i:i + CHUNK]
+        bits = _scattered((some[:, None] + seeds) * _SPREAD)
+        step, offset = _gamma(bits), (bits >> np.uint64(32)) * 2.0 ** -32
+        level = np.floor(np.log(weights[i:i + CHUNK])[:, None] / step + offset)
+        rank = np.log(_gamma(_scattered(bits * _SPREAD))) - step * (level - offset + 1)
+        at = rank.argmin(axis=0)
+        better = rank[at, each] < least
+        least = np.where(better, rank[at, each], least)
+        element = _scattered((some[at] + level[at, each].astype(np.int64).view(np.uint64)) * _SPREAD)
+        picked = np.where(better, element, picked)
+    return (picked >> np.uint64(32)).astype(np.int64)
+
+
+def text_draws(text: str, samples: int = SAMPLES) -> np.ndarray:
+    """The draws of a text's words, weighted by how often they occur."""
+    data = text.encode("utf-8")
+    words, counts = np.unique(word_hashes(data, *word_bounds(data)), return_counts=True)
+    return draws(words, counts, samples)
 
 
 def fingerprints(rows: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """The rows' columns but ``text``, and ``draws``: one number per draw.
 
-    Columns other than ``text`` must tell the rows apart.  Texts without a word
-    all have the same draws, which no other text has.
+    Texts without a word all have the same draws, which no other text has.
     """
-    keys = [c for c in rows.columns if c != "text"]
-    words = rows.select(*keys, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    ordered = words.select(*keys, F.sort_array("words").alias("words"))
-    starts = ordered.select(*keys, "words", F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))).alias("starts"))
-    counted = starts.select(*keys, F.explode_outer(F.transform("starts", lambda s, i: F.struct(
-        F.get("words", s).alias("word"),
-        (F.coalesce(F.get("starts", i + 1), F.size("words")) - s).alias("count")))).alias("w"))
-    levels = counted.select(*keys, "w.word", F.explode_outer(F.sequence(F.lit(1), F.col("w.count"))).alias("level"))
-    # Parts of a few draws each: the JVM leaves the code of a long list of aggregates uncompiled.
-    parts = levels.select(*keys, "word", "level", F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // PART))).alias("part"))
-    elements = parts.select(*keys, "part", F.xxhash64("part", "word", "level").alias("element"))
-    least = elements.groupBy(*keys, "part").agg(*[F.min(draw(F.col("element"), k)).alias(f"d{k}") for k in range(PART)])
-    drawn = least.select(*keys, F.struct("part", F.array(*[f"d{k}" for k in range(PART)]).alias("draws")).alias("part"))
-    whole = drawn.groupBy(*keys).agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    return whole.select(*keys, F.slice(F.flatten("parts.draws"), 1, samples).alias("draws"))
+    @F.pandas_udf("array<long>")
+    def drawn(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: text_draws(t or "", samples))
+
+    return rows.select(*[c for c in rows.columns if c != "text"], drawn("text").alias("draws"))
 
 
 def text_form(draws: Column) -> Column:

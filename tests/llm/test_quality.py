@@ -117,6 +117,19 @@ def test_likeness_estimates_weighted_jaccard(spark):
     assert np.sqrt(np.mean(np.square(errors))) < 0.06 and abs(np.mean(errors)) < 0.02
 
 
+def test_likeness_of_sets_with_fractional_weights():
+    rng = np.random.default_rng(7)
+    errors = []
+    for _ in range(300):
+        words = rng.integers(1 << 63, size=80, dtype=np.uint64)
+        a = rng.uniform(0.05, 9, 80)
+        b = a * rng.choice([1, 1, 1, 0.4, 2.5], 80)
+        same = fingerprints.draws(words[10:], a[10:]) == fingerprints.draws(words[:-10], b[:-10])
+        lesser, greater = np.minimum(a, b)[10:-10].sum(), np.maximum(a, b)[10:-10].sum() + a[-10:].sum() + b[:10].sum()
+        errors.append(same.mean() - lesser / greater)
+    assert np.sqrt(np.mean(np.square(errors))) < 0.05 and abs(np.mean(errors)) < 0.01
+
+
 def test_fingerprints_of_odd_rows(spark):
     found = fingerprints.edited_likeness(documents(spark)).collect()
     assert len(found) == len(odd_rows())
