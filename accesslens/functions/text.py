@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from accesslens.functions.columns import col
 
 
+def ascii_lower(text: str | Column) -> Column:
+    """A to Z in lower case; all other characters as they are."""
+    return F.translate(col(text), ascii_uppercase, ascii_lowercase)
+
+
 def request_path(request: str | Column) -> Column:
     """The request up to, not including, its first '?', or all of it."""
     return F.substring_index(col(request), "?", 1)

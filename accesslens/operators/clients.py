@@ -219,14 +219,14 @@ SELECT clientip, user_agent, min(t) AS session_start, max(t) AS session_end, cou
 FROM s GROUP BY clientip, user_agent, sid
 """
 
-_BARE_AGENT_SQL = """CASE WHEN length(user_agent) >= 2 AND user_agent LIKE '"%"'
+BARE_AGENT_SQL = """CASE WHEN length(user_agent) >= 2 AND user_agent LIKE '"%"'
                           THEN substr(user_agent, 2, length(user_agent) - 2) ELSE user_agent END"""
 
 AGENT_DRIFT_SQL = f"""
-SELECT {_BARE_AGENT_SQL} AS agent, count(*) AS hits, count(DISTINCT clientip) AS clients,
+SELECT {BARE_AGENT_SQL} AS agent, count(*) AS hits, count(DISTINCT clientip) AS clients,
        min({event_time_sql('"timestamp"')}) AS first_seen
 FROM access_events WHERE user_agent IS NOT NULL GROUP BY 1
-HAVING agent NOT IN (SELECT {_BARE_AGENT_SQL} FROM prior_access_events WHERE user_agent IS NOT NULL)
+HAVING agent NOT IN (SELECT {BARE_AGENT_SQL} FROM prior_access_events WHERE user_agent IS NOT NULL)
 """
 
 ATTACK_BREAKTHROUGHS_SQL = f"""

@@ -10,7 +10,9 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +22,21 @@ from accesslens.operators import clients as CL
 from accesslens.operators import enrich as E
 from accesslens.operators import geo as G
 from accesslens.operators import graph as GR
+from accesslens.operators import intrusion as IN
 from accesslens.operators import models as M
 from accesslens.operators import parse as PA
 from accesslens.operators import posts as P
+from accesslens.operators import pseudonyms as PS
 from accesslens.operators import reading as RD
 from accesslens.operators import reports as R
+from accesslens.operators import rulechange as RC
 from accesslens.operators import sketches as S
 from accesslens.plans import inputs as I
 from accesslens.plans import weekly as W
 from accesslens.plans.rundate import arrival_date, run_date
 from accesslens.session import new_run_dir, shared_dir, store
 from accesslens.sources import history as H
+from accesslens.sources.events import read_events, write_events
 from accesslens.sources import logs as LG
 from accesslens.sources import reports as RS
 from accesslens.sources import tables
@@ -276,6 +282,35 @@ def attack_breakthroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CL.attack_breakthroughs(C.hack_traffic(C.located(tables.access_events(spark, tables_dir)), I.rules(spark, tables_dir)))
 
 
+def injection_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients that smuggle SQL, scripts or file paths into requests, and how often they were answered."""
+    return IN.injection_attempts(tables.access_events(spark, tables_dir))
+
+
+def intrusion_trails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each suspected intruder reached after its break-in, and how much data it took away."""
+    found = store(attack_breakthroughs(spark, tables_dir), new_run_dir(spark, "intrusions"), "breakthroughs")
+    return IN.intrusion_trails(tables.access_events(spark, tables_dir), found)
+
+
+def rule_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents whose requests would get other labels if signatures ignored case and quotes."""
+    return RC.rule_change_impact(I.requests(spark, tables_dir), I.rules(spark, tables_dir))
+
+
+def shareable_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a copy of the events without client addresses.
+
+    The secret behind the pseudonyms is the ``accesslens.address_secret`` setting; without it every run has a new one.
+    """
+    target = f"{new_run_dir(spark, 'shareable')}/events"
+    secret = spark.conf.get("accesslens.address_secret", None) or token_hex(32)
+    events = PS.without_addresses(tables.access_events(spark, tables_dir), secret)
+    write_events(events, target, partition_by=())
+    return read_events(spark, target, schema=events.schema).select(
+        "doc_id", "message", "clientip", "geoip", "user_agent", "os", "request", "timestamp")
+
+
 def attack_blocklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest address blocks that hold exactly the harmful bots' addresses."""
     return B.attack_blocklist(tables.access_events(spark, tables_dir), I.rules(spark, tables_dir))
@@ -287,6 +322,16 @@ def related_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.related_posts(store(reads, new_run_dir(spark, "related-posts"), "reads"))
 
 
+def returning_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each post read last week, how many of its readers read any post this week."""
+    events, rules = tables.access_events(spark, tables_dir), I.rules(spark, tables_dir)
+    date = run_date(events, "ingested_at")
+    requests = C.distinct_requests(events.unionByName(tables.read_table(spark, tables_dir, "prior_access_events")))
+    matched = P.match_posts(C.user_traffic(requests, rules), tables.board_posts(spark, tables_dir), "exact")
+    reads = store(RD.posts_read(matched, requests, rules, "timestamp"), new_run_dir(spark, "returning-readers"), "reads")
+    return RD.returning_readers(reads, date - dt.timedelta(days=date.weekday()))
+
+
 def reading_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often people went from one post straight to another within a visit."""
     return RD.reading_flow(RD.readings(tables.access_events(spark, tables_dir), tables.board_posts(spark, tables_dir),

@@ -8,9 +8,11 @@ from accesslens.operators import classify as C
 from accesslens.operators import clients as CL
 from accesslens.operators import enrich as E
 from accesslens.operators import geo as G
+from accesslens.operators import intrusion as IN
 from accesslens.operators import parse as PA
 from accesslens.operators import reading as RD
 from accesslens.operators import reports as R
+from accesslens.operators import rulechange as RC
 from accesslens.plans import jobs as J
 from accesslens.sources import history as H
 from tests import oracle
@@ -71,6 +73,9 @@ CASES = [
     (J.attack_breakthroughs, CL.ATTACK_BREAKTHROUGHS_SQL, False),
     (J.attack_blocklist, B.ATTACK_BLOCKLIST_SQL, False),
     (J.related_posts, RD.RELATED_POSTS_SQL, False),
+    (J.intrusion_trails, IN.INTRUSION_TRAILS_SQL, False),
+    (J.rule_change_impact, RC.RULE_CHANGE_IMPACT_SQL, False),
+    (J.returning_readers, RD.RETURNING_READERS_SQL, False),
     (J.reading_flow, RD.READING_FLOW_SQL, False),
     (J.event_history_merge, H.EVENT_HISTORY_SQL, False),
 ]
