@@ -26,6 +26,8 @@ RULES = {
     "repeated_lines": ("n_dup_lines = 0 AND n_lines > 1", "3 * n_dup_lines > n_lines"),
     "capitals": ("20 * n_capitals < n_words", "3 * n_capitals > n_words"),
     "doubled_marks": ("50 * n_doubled < n_words", "5 * n_doubled > n_words"),
+    "lone_marks": ("50 * n_lone < n_words", "10 * n_lone > n_words"),
+    "cells": ("50 * n_bars < n_words", "10 * n_bars > n_words"),
     "sentences": ("60 * n_sentences > n_words", "400 * n_sentences < n_words"),
 }
 
@@ -63,7 +65,7 @@ def measures(docs: DataFrame) -> DataFrame:
         repeat_words(w).alias("n_repeat_words"))).alias("m"), bound(lines, lambda x: F.struct(
             F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"))).alias("l"))
     counted = {"n_symbols": r"[#*$%&|<>]", "n_capitals": r"[A-Z]{3}", "n_doubled": r"[!?*$%&#]{2}",
-               "n_sentences": r"[.!?][ \n]"}
+               "n_sentences": r"[.!?][ \n]", "n_lone": r"(?<![^ \t-\r])[^\p{L}\p{N}\s]++(?![^ \t-\r])", "n_bars": r"[|\t]"}
     return found.select(*KEY, "m.*", "l.*", *[F.regexp_count("text", F.lit(p)).alias(n) for n, p in counted.items()]).select(
         *KEY, *[F.col(c).cast("long").alias(c) for c in
                 ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", *counted)])
