@@ -187,6 +187,17 @@ def test_long_dialogue_comes_in_parts(spark):
     assert sum(len(r.trained) for r in parts) == pytest.approx(600)
 
 
+def test_many_messages_of_one_turn_number(spark):
+    # Chat turns made up for the test.
+    turns = spark.range(10000).selectExpr("7L AS conv_id", "IF(id % 2 = 0, 3L, NULL) AS turn", "IF(id % 3 = 0, 'ann', 'bob') AS role",
+                                          "concat('t', id) AS text")
+    parts = chat.perspectives(turns).filter("speaker = 'ann'").collect()
+    assert sorted(r.part for r in parts) == list(range(40))
+    said = [m for r in sorted(parts, key=lambda r: r.part) for m in re.findall(r"\nt([0-9]+)<", r.text)]
+    assert list(map(int, said)) == sorted(range(10000), key=lambda i: (i % 2 == 0, i % 3 > 0, f"t{i}"))
+    assert all(r.text.count("<|im_start|>") <= 256 for r in parts)
+
+
 def test_every_part_has_the_opening_instructions(spark):
     # Chat turns made up for the test.
     turns = spark.range(600).selectExpr(
