@@ -19,16 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.tables import KEY, texts
-from accesslens.llm.wordhash import mix, word_bounds, word_hashes
+from accesslens.llm.wordhash import word_bounds, word_hashes
 
 #: The standard error of a likeness is at most 0.5 / sqrt(SAMPLES), that is 0.044.
 SAMPLES = 128
 #: Words whose draws are made together.
 CHUNK = 256
 #: Exponential variables for 16 random bits; two of them make a gamma variable of shape 2.
-_EXPONENTIAL = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16))
-#: An odd factor between two uses of ``mix``; without it the first step of one undoes the last step of the other.
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_EXPONENTIAL = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 _BREAK = r"[ \t\n\x0B\f\r]+"
 
 
@@ -40,12 +39,16 @@ def words_of(text: Column) -> Column:
 
 def _scattered(h: np.ndarray) -> np.ndarray:
     """64 bits that look independent even for related numbers."""
-    return mix(mix(h) * _SPREAD)
+    h = h * _FACTORS[0]
+    h ^= h >> np.uint64(32)
+    h *= _FACTORS[1]
+    h ^= h >> np.uint64(29)
+    return h
 
 
-def _gamma(bits: np.ndarray) -> np.ndarray:
-    """Gamma variables of shape 2 from the lower 32 bits."""
-    return _EXPONENTIAL[bits & np.uint64(0xFFFF)] + _EXPONENTIAL[(bits >> np.uint64(16)) & np.uint64(0xFFFF)]
+def _sixteens(h: np.ndarray) -> np.ndarray:
+    """The four 16-bit parts of each number, lowest first."""
+    return h.astype("<u8", copy=False).view("<u2").reshape(*h.shape, 4)
 
 
 def draws(words: np.ndarray, weights: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
@@ -58,14 +61,16 @@ def draws(words: np.ndarray, weights: np.ndarray, samples: int = SAMPLES) -> np.
     least, picked = np.full(samples, np.inf), np.zeros(samples, dtype=np.uint64)
     for i in range(0, len(words), CHUNK):
         some = words[i:i + CHUNK]
-        bits = _scattered((some[:, None] + seeds) * _SPREAD)
-        step, offset = _gamma(bits), (bits >> np.uint64(32)) * 2.0 ** -32
-        level = np.floor(np.log(weights[i:i + CHUNK])[:, None] / step + offset)
-        rank = np.log(_gamma(_scattered(bits * _SPREAD))) - step * (level - offset + 1)
+        bits = _scattered(some[:, None] + seeds)
+        part, more = _sixteens(bits), _sixteens(bits * _FACTORS[2])
+        step = _EXPONENTIAL[part[..., 0]] + _EXPONENTIAL[part[..., 1]]
+        offset = part[..., 2] * np.float32(2.0 ** -16)
+        level = np.floor(np.log(weights[i:i + CHUNK]).astype(np.float32)[:, None] / step + offset)
+        rank = np.log(_EXPONENTIAL[more[..., 2]] + _EXPONENTIAL[more[..., 3]]) - step * (level - offset + 1)
         at = rank.argmin(axis=0)
         better = rank[at, each] < least
         least = np.where(better, rank[at, each], least)
-        element = _scattered((some[at] + level[at, each].astype(np.int64).view(np.uint64)) * _SPREAD)
+        element = _scattered(some[at] + level[at, each].astype(np.int64).view(np.uint64))
         picked = np.where(better, element, picked)
     return (picked >> np.uint64(32)).astype(np.int64)
 
