@@ -14,6 +14,7 @@ the new week has; all others stay as they are.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,12 @@ from pyspark.sql import types as T
 
 from accesslens.functions.timeparse import event_time, event_time_sql, local_date
 from accesslens.schemas import EVENTS
-from accesslens.session import store
 
 #: What tells copies of one line apart; all other columns are equal.
 STORAGE_COLUMNS = ("doc_id", "ingested_at", "log_file")
 
 HISTORY = T.StructType(EVENTS.fields + [
     T.StructField("run_date", T.DateType()),
-    T.StructField("content", T.StringType()),
     T.StructField("seen", T.MapType(T.DateType(), T.LongType())),
     T.StructField("event_day", T.DateType()),
 ])
@@ -41,25 +40,9 @@ def content_digest(columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*columns), exact), 256)
 
 
-def _order(run_date: Column, row: Column) -> Column:
-    """Copies compare by run date, then time of storage, then id."""
-    return F.struct(run_date, row["ingested_at"], row["doc_id"], row["log_file"])
-
-
-def collapsed_week(events: DataFrame, run_date: dt.date, offset: str = "+09:00") -> DataFrame:
-    """One row per group of copies in one run's event store, in the columns of the history.
-
-    Copies are combined before the shuffle, so a line stored very often costs one row per task.
-    """
-    stored = [f.name for f in EVENTS]
-    same = content_digest([c for c in stored if c not in STORAGE_COLUMNS])
-    row = F.struct(*stored)
-    groups = (events.select(same.alias("content"), row.alias("row")).groupBy("content")
-              .agg(F.min_by("row", F.struct("row.ingested_at", "row.doc_id", "row.log_file")).alias("row"),
-                   F.count(F.lit(1)).alias("n")))
-    date = F.lit(run_date)
-    return groups.select("row.*", date.alias("run_date"), "content", F.create_map(date, F.col("n")).alias("seen"),
-                         local_date(event_time("row.timestamp"), offset).alias("event_day"))
+def _day() -> Column:
+    """The day of request on the site's calendar."""
+    return local_date(event_time("timestamp"), "+09:00")
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
@@ -74,24 +57,29 @@ def _on_days(history: DataFrame, days: list[dt.date | None]) -> DataFrame:
     return history.filter(chosen | F.col("event_day").isNull() if None in days else chosen)
 
 
-def _merged(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Both sides' groups; where both have one, the earlier copy and every run's larger count."""
-    kept = [c for c in HISTORY.fieldNames() if c not in ("content", "seen")]
-    pairs = old.select("content", F.struct(*kept).alias("a"), F.col("seen").alias("a_seen")).join(
-        new.select("content", F.struct(*kept).alias("b"), F.col("seen").alias("b_seen")), "content", "full")
-    a, b = F.col("a"), F.col("b")
-    later = a.isNull() | (_order(b["run_date"], b) < _order(a["run_date"], a))
-    none = F.create_map().cast("map<date,bigint>")
-    seen = F.map_zip_with(F.coalesce("a_seen", none), F.coalesce("b_seen", none),
-                          lambda _, x, y: F.greatest(x, y))
-    return (pairs.select("content", F.when(b.isNotNull() & later, b).otherwise(a).alias("row"), seen.alias("seen"))
-            .select("row.*", "content", "seen").select(*HISTORY.fieldNames()))
+def merged(old: DataFrame, events: DataFrame, run_date: dt.date) -> DataFrame:
+    """One row per group of copies in the history's rows and one run's event store: the earliest, with every run's larger count.
+
+    Whole rows are shuffled once.  Copies are combined before that, so a line stored very often costs one row per task.
+    """
+    date = F.lit(run_date)
+    new = events.select(*EVENTS.fieldNames(), date.alias("run_date"), F.lit(None).cast(HISTORY["seen"].dataType).alias("seen"),
+                        _day().alias("event_day"))
+    same = F.unhex(content_digest([f.name for f in EVENTS if f.name not in STORAGE_COLUMNS]))
+    kept = [c for c in HISTORY.fieldNames() if c != "seen"]
+    groups = (old.select(*new.columns).unionAll(new).select(same.alias("content"), F.struct(*kept).alias("row"), "seen")
+              .groupBy("content")
+              .agg(F.min_by("row", F.struct("row.run_date", "row.ingested_at", "row.doc_id", "row.log_file")).alias("row"),
+                   F.first("seen", ignorenulls=True).alias("before"), F.count_if(F.col("seen").isNull()).alias("n")))
+    counted = F.map_zip_with(F.coalesce("before", F.create_map().cast("map<date,bigint>")), F.create_map(date, F.col("n")),
+                             lambda _, x, y: F.greatest(x, y))
+    return (groups.select("row.*", F.when(F.col("n") > 0, counted).otherwise(F.col("before")).alias("seen"))
+            .select(*HISTORY.fieldNames()))
 
 
 def replace_days(days: DataFrame, target: str) -> None:
     """Put whole days into the history in place of what it has of them."""
-    (days.hint("rebalance", F.col("event_day")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(target))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(target)
 
 
 def merge_week(events: DataFrame, target: str, run_date: dt.date, folder: str) -> DataFrame:
@@ -101,16 +89,19 @@ def merge_week(events: DataFrame, target: str, run_date: dt.date, folder: str) -
     history be cut off, :func:`replace_days` with that table finishes it.
     """
     spark = events.sparkSession
-    week = store(collapsed_week(events, run_date), folder, "week")
     # One folder of the history per day: as many as a partitioned table can have.
-    days = [r.event_day for r in week.select("event_day").distinct().collect()]
+    days = [r.event_day for r in events.select(_day().alias("event_day")).distinct().collect()]
     try:
         old = _on_days(spark.read.schema(HISTORY).parquet(target), days)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        old = week.limit(0)
-    replace_days(store(_merged(old, week), folder, "days"), target)
+        old = spark.createDataFrame([], HISTORY)
+    # Dealt out and stored by day, so that each task writes few files and the history gets them without another shuffle.
+    path = os.path.join(folder, "days")
+    (merged(old, events, run_date).hint("rebalance", F.col("event_day"))
+     .write.mode("errorifexists").partitionBy("event_day").parquet(path))
+    replace_days(spark.read.schema(HISTORY).parquet(path), target)
     return read_history(spark, target)
 
 

@@ -6,6 +6,7 @@ import os
 from accesslens.schemas import EVENTS
 from accesslens.sources import history as H
 from tests.oracle import spark_rows
+from tests.test_plans import plan
 
 FIRST, SECOND = dt.date(2026, 3, 2), dt.date(2026, 3, 9)
 EMPTY_LOCATION = (None, None, None, None, None)
@@ -60,6 +61,17 @@ def test_other_days_are_not_rewritten(spark, scratch_dir):
     assert set(os.listdir(os.path.join(target, "event_day=2026-03-02"))) == before
 
 
+def test_whole_rows_are_shuffled_once_and_stored_without_their_digest(spark, scratch_dir):
+    old, new = weeks(spark)
+    target = os.path.join(scratch_dir, "history")
+    H.merge_week(old, target, FIRST, os.path.join(scratch_dir, "1"))
+    before = spark.read.schema(H.HISTORY).parquet(target)
+    assert plan(H.merged(before, new, SECOND)).count("Exchange") == 1
+    H.merge_week(new, target, SECOND, os.path.join(scratch_dir, "2"))
+    assert set(spark.read.parquet(target).columns) == set(EVENTS.fieldNames()) | {"run_date", "seen", "event_day"}
+    assert os.listdir(os.path.join(scratch_dir, "2")) == ["days"]
+
+
 def test_an_empty_week(spark, scratch_dir):
     old, _ = weeks(spark)
     target = os.path.join(scratch_dir, "history")
