@@ -5,12 +5,15 @@ import random
 import re
 from html.parser import HTMLParser
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from accesslens.operators import posts
 from accesslens.operators.posts import extract_links, extract_posts, match_posts, uid_candidates
 from tests.fixtures import LISTING_PAGE
+from tests.test_plans import plan
 
 
 def labelled(spark, requests):
@@ -51,6 +54,14 @@ def test_exact_rule(spark):
     assert got == [("/?a=1&uid=7&uid=7", "7"), ("/?uid=123", "123")]
 
 
+@pytest.mark.parametrize("small", [0, 100])
+def test_the_hash_table_is_made_of_posts(spark, monkeypatch, small):
+    monkeypatch.setattr(posts, "SMALL_CATALOGUE", small)
+    matched = match_posts(labelled(spark, ["/b?uid=12", "/b?uid=12&a"]), catalogue(spark, ["1", "12", "7"]))
+    assert "BuildRight" in plan(matched.groupBy("uid").count())
+    assert pairs(matched) == [("/b?uid=12", "1"), ("/b?uid=12", "12"), ("/b?uid=12&a", "1"), ("/b?uid=12&a", "12")]
+
+
 uid_text = st.text(alphabet="12uid=&?x%_", max_size=6)
 
 
