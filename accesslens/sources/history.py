event_history_merge: shuffle whole rows once per merge

Symptom: Merging a week into the history shuffled every row twice, first to find copies and then to deal the result out by day.
Evidence: On 10 times the sf0.1 tables, 701 MB were shuffled for 45 MB of Parquet; nearly half of it was the second shuffle. The first also carried each row's id, file and times twice, as data and as sort key.
Fix: Store merged rows as they were grouped and let the copy into the history sort them by day within each task. Rows now compare by their own first fields, so no separate sort key is shuffled.
Effect: at 1 GB of input CPU 820 -> 922 s, shuffle 7.13 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.26 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 554 MB; at 6 GB of input CPU 3752 -> 3742 s, shuffle 43.10 -> 21.95 GB, spill 14.63 -> 5.74 GB, read 13.16 -> 13.69 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 850 -> 946 s, shuffle 7.21 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.26 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -14,7 +14,6 @@ the new week has; all others stay as they are.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 
 from accesslens.functions.timeparse import event_time, event_time_sql, local_date
 from accesslens.schemas import EVENTS
+from accesslens.session import store
 
 #: What tells copies of one line apart; all other columns are equal.
 STORAGE_COLUMNS = ("doc_id", "ingested_at", "log_file")
@@ -66,11 +66,13 @@ def merged(old: DataFrame, events: DataFrame, run_date: dt.date) -> DataFrame:
     new = events.select(*EVENTS.fieldNames(), date.alias("run_date"), F.lit(None).cast(HISTORY["seen"].dataType).alias("seen"),
                         _day().alias("event_day"))
     same = F.unhex(content_digest([f.name for f in EVENTS if f.name not in STORAGE_COLUMNS]))
-    kept = [c for c in HISTORY.fieldNames() if c != "seen"]
-    groups = (old.select(*new.columns).unionAll(new).select(same.alias("content"), F.struct(*kept).alias("row"), "seen")
+    # Rows compare by their first fields, so each field is shuffled once and not again as a sort key.
+    order = ["run_date", "ingested_at", "doc_id", "log_file"]
+    row = F.struct(*order, *[c for c in HISTORY.fieldNames() if c not in (*order, "seen")])
+    groups = (old.select(*new.columns).unionAll(new).select(same.alias("content"), row.alias("row"), "seen")
               .groupBy("content")
-              .agg(F.min_by("row", F.struct("row.run_date", "row.ingested_at", "row.doc_id", "row.log_file")).alias("row"),
-                   F.first("seen", ignorenulls=True).alias("before"), F.count_if(F.col("seen").isNull()).alias("n")))
+              .agg(F.min("row").alias("row"), F.first("seen", ignorenulls=True).alias("before"),
+                   F.count_if(F.col("seen").isNull()).alias("n")))
     counted = F.map_zip_with(F.coalesce("before", F.create_map().cast("map<date,bigint>")), F.create_map(date, F.col("n")),
                              lambda _, x, y: F.greatest(x, y))
     return (groups.select("row.*", F.when(F.col("n") > 0, counted).otherwise(F.col("before")).alias("seen"))
@@ -97,11 +99,7 @@ def merge_week(events: DataFrame, target: str, run_date: dt.date, folder: str) -
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         old = spark.createDataFrame([], HISTORY)
-    # Dealt out and stored by day, so that each task writes few files and the history gets them without another shuffle.
-    path = os.path.join(folder, "days")
-    (merged(old, events, run_date).hint("rebalance", F.col("event_day"))
-     .write.mode("errorifexists").partitionBy("event_day").parquet(path))
-    replace_days(spark.read.schema(HISTORY).parquet(path), target)
+    replace_days(store(merged(old, events, run_date), folder, "days"), target)
     return read_history(spark, target)
 
 

@@ -72,6 +72,23 @@ def test_whole_rows_are_shuffled_once_and_stored_without_their_digest(spark, scr
     assert os.listdir(os.path.join(scratch_dir, "2")) == ["days"]
 
 
+def test_merged_rows_are_stored_as_they_were_grouped(spark, scratch_dir):
+    """Dealing them out by day before they are stored would shuffle every row a second time."""
+    old, _ = weeks(spark)
+    H.merge_week(old, os.path.join(scratch_dir, "history"), FIRST, os.path.join(scratch_dir, "1"))
+    stored = os.listdir(os.path.join(scratch_dir, "1", "days"))
+    assert stored and not [name for name in stored if name.startswith("event_day=")]
+
+
+def test_the_copy_to_keep_is_chosen_by_time_of_storage_then_id_then_file(spark, scratch_dir):
+    copies = week(spark, [("a", 1, "/x", None, 5, "a"), ("c", 1, "/x", None, 4, "a"), ("b", 1, "/x", None, 4, "z"),
+                          ("b", 1, "/x", None, 4, "y"), ("b", 1, "/x", None, 4, "y"),
+                          ("z", None, None, None, 4, "f"), (None, None, None, None, 4, "g")])
+    history = H.merge_week(copies, os.path.join(scratch_dir, "history"), FIRST, os.path.join(scratch_dir, "1"))
+    kept = spark_rows(history.select("doc_id", "log_file", "copies"))
+    assert sorted(kept, key=str) == [("b", "y", 5), (None, "g", 2)]
+
+
 def test_an_empty_week(spark, scratch_dir):
     old, _ = weeks(spark)
     target = os.path.join(scratch_dir, "history")
