@@ -12,9 +12,9 @@ from accesslens.operators.classify import REQUESTS_SQL, Rule, any_rule
 from accesslens.operators.clients import BARE_AGENT_SQL, bare_agent
 
 
-def labels(rules: list[Rule]) -> Column:
+def labels(rules: list[Rule], texts: Column | None = None) -> Column:
     """All labels of a request as one text; NULL if it has none."""
-    search, hack = any_rule(rules, "Search"), any_rule(rules, "Hack")
+    search, hack = any_rule(rules, "Search", texts), any_rule(rules, "Hack", texts)
     return (F.when(search & hack, "Hack,Search").when(hack, "Hack").when(search, "Search")
             .when(~(search | hack), "User"))
 
@@ -22,9 +22,12 @@ def labels(rules: list[Rule]) -> Column:
 def rule_change_impact(requests: DataFrame, rules: list[Rule]) -> DataFrame:
     """Agents whose requests get other labels once case is ignored and agents are read without their quotes."""
     folded = [replace(r, pattern="".join(c.lower() if c.isascii() else c for c in r.pattern)) for r in rules]
-    now = requests.select(F.col("geoip.ip").alias("ip"), "user_agent", "request", labels(rules).alias("before"))
-    then = now.select("ip", "before", F.col("user_agent").alias("agent"), ascii_lower(bare_agent()).alias("user_agent"),
-                      ascii_lower(F.col("request")).alias("request")).withColumn("after", labels(folded))
+    texts = F.struct(ascii_lower(bare_agent()).alias("user_agent"), ascii_lower("request").alias("request"))
+    # In a filter, Spark works out a computed text anew for every pattern it is tested for.
+    # A lambda's argument is worked out once, so the labels are those of an array's only element.
+    after = F.get(F.transform(F.array(texts), lambda t: labels(folded, t)), 0)
+    then = requests.select(F.col("geoip.ip").alias("ip"), F.col("user_agent").alias("agent"), labels(rules).alias("before"),
+                           after.alias("after"))
     return (then.filter(~F.col("before").eqNullSafe(F.col("after")))
             .groupBy(F.col("agent").alias("user_agent"), "before", "after")
             .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("ip").alias("clients")))
