@@ -2,11 +2,13 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from accesslens.functions.timeparse import event_time
 from accesslens.operators.geo import client_address
-from accesslens.operators.parse import parse_access_log, select_log_files
+from accesslens.operators.parse import late_lines, parse_access_log, select_log_files
 from tests.fixtures import LINES
+from tests.test_plans import plan
 
 
 def parse(spark, lines):
@@ -102,3 +104,22 @@ def test_epoch_text_is_judged_by_its_value(spark):
 def test_client_of_a_line_that_starts_with_a_space(spark):
     rows = spark.createDataFrame([(" x",), ("1.2.3.4 -",), ("",), (None,)], "message string")
     assert [r[0] for r in rows.select(client_address()).collect()] == ["", "1.2.3.4", None, None]
+
+
+def late(spark, messages):
+    rows = [(i, "f", m) for i, m in enumerate(messages)]
+    return late_lines(parse_access_log(spark.createDataFrame(rows, "line_id long, file_path string, message string")), dt.date(2026, 3, 9))
+
+
+def test_late_lines_at_the_bounds_of_the_week(spark):
+    """The lines are made up for the test."""
+    times = ["01/Mar/2026:23:59:59 +0900", "02/Mar/2026:00:00:00 +0900", "08/Mar/2026:14:59:59 +0000", "08/Mar/2026:15:00:00 +0000",
+             "0", "253402300799", "soon", ""]
+    lines = [f'1.2.3.4 - - [{t}] "GET / HTTP/1.1" 200 5 "-" "-"' for t in times]
+    found = late(spark, [*lines, lines[0], lines[0] + " ", lines[0] + "\n", "", None]).select("line_id", F.unix_seconds("event_time"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1772377199), (3, 1772982000), (4, 0), (5, 253402300799), (8, 1772377199)]
+
+
+def test_late_lines_parse_each_line_few_times(spark):
+    """A filter on parsed fields runs the line pattern once for each use of a field."""
+    assert plan(late(spark, [""])).count("regexp_replace(message") <= 8
